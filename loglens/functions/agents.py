@@ -35,6 +35,24 @@ def load_rules(rules: DataFrame, max_rules: int = MAX_BROWSER_RULES) -> list[Rul
     return [(r["priority"], r["pattern"], r["family"]) for r in rows]
 
 
+_REGEX_META = set("\\^$.|?*+()[]{}")
+
+
+def rule_matches(agent: Column, pattern: str) -> Column:
+    """True when ``pattern`` matches anywhere in ``agent``.
+
+    A pattern without regex syntax is a substring test and ``^text`` a
+    prefix test; both run as plain byte comparisons, much faster than the
+    regex engine on agents several kilobytes long.  Anything else is a
+    regular expression (``rlike``).
+    """
+    if pattern and not (_REGEX_META & set(pattern)):
+        return agent.contains(pattern)
+    if pattern.startswith("^") and len(pattern) > 1 and not (_REGEX_META & set(pattern[1:])):
+        return agent.startswith(pattern[1:])
+    return agent.rlike(pattern)
+
+
 def browser_family(agent: Column, rules: Sequence[Rule]) -> Column:
     """The browser family of a user-agent string.
 
@@ -44,5 +62,5 @@ def browser_family(agent: Column, rules: Sequence[Rule]) -> Column:
     """
     expr = F.when(agent.isNull(), F.lit(None).cast("string")).when(agent == NOT_DEFINED, F.lit(NOT_DEFINED))
     for _, pattern, family in sorted(rules, key=lambda r: r[0]):
-        expr = expr.when(agent.rlike(pattern), F.lit(family))
+        expr = expr.when(rule_matches(agent, pattern), F.lit(family))
     return expr.otherwise(F.lit(OTHER))

@@ -90,7 +90,9 @@ def metric_suite(requests: DataFrame,
                    if RUNNING in horizons else [])
         targets += [F.struct(F.lit(h).alias("horizon"), bucket_start(F.col("ws"), s).alias("hws"))
                     for h, s in seconds.items()]
-        exploded = (fine.select("field", mapped.alias("key"), "ws", "n", "total", F.inline(F.array(*targets)))
+        # Map keys first, so each grain row is classified once, not once per horizon.
+        keyed = fine.select("field", mapped.alias("key"), "ws", "n", "total")
+        exploded = (keyed.select("field", "key", "ws", "n", "total", F.inline(F.array(*targets)))
                         .where((F.col("horizon") == RUNNING) | F.col("hws").isNotNull()))
         if averaged:
             exploded = exploded.where(~((F.col("horizon") == RUNNING) & F.col("field").isin(*averaged)))
