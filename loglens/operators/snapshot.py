@@ -76,17 +76,45 @@ def upsert_metrics(table: DataFrame, changes: DataFrame) -> DataFrame:
     return compact_changelog(table.select(*cols).unionByName(changes.select(*cols)))
 
 
+def dashboard_state(known: DataFrame, order: str = "window") -> DataFrame:
+    """Current value and greatest window bounds of each statistic and key.
+
+    One aggregation yields both the winners of ``latest_values`` and, via
+    the per-key maxima, the newest window of ``latest_window``, so the log
+    is read and shuffled once.  The same step compacts a stream.
+    """
+    if order == "window":
+        ranked = ("window_start", "offset")
+    elif order == "arrival":
+        ranked = ("offset", "window_start")
+    else:
+        raise ValueError(f"order must be 'window' or 'arrival', not {order!r}")
+    return known.groupBy(*IDENTITY).agg(
+        F.max(F.struct(*ranked, "window_end", "count", "average")).alias("w"),
+        F.max("window_start").alias("max_start"), F.max("window_end").alias("max_end"))
+
+
+def state_values(state: DataFrame) -> DataFrame:
+    """The current values of a dashboard state, as ``latest_values`` gives them."""
+    return state.select(*IDENTITY, *[F.col(f"w.{c}").alias(c) for c in LATEST_COLUMNS[len(IDENTITY):]])
+
+
+def state_newest(state: DataFrame) -> DataFrame:
+    """The newest window per windowed horizon, as ``latest_window`` gives it."""
+    return (state.where(F.col("horizon") != RUNNING).groupBy("horizon")
+                 .agg(F.max("max_start").alias("window_start"), F.max("max_end").alias("window_end")))
+
+
 def _with_newest(latest: DataFrame, newest: DataFrame, horizon: str) -> DataFrame:
     """Attach the newest window bounds of ``horizon`` to each row.
 
-    The bounds are scalar subqueries over ``newest`` (one row per horizon),
-    evaluated once, so no join is needed.
+    The bounds are one scalar subquery over ``newest`` (one row per
+    horizon), evaluated once, so no join is needed.
     """
-    one = newest.where(F.col("horizon") == horizon)
-    return latest.withColumns({
-        "newest_start": one.select(F.max("window_start")).scalar(),
-        "newest_end": one.select(F.max("window_end")).scalar(),
-    })
+    bounds = (newest.where(F.col("horizon") == horizon)
+                    .select(F.struct(F.max("window_start").alias("s"), F.max("window_end").alias("e")))
+                    .scalar())
+    return latest.withColumns({"newest_start": bounds["s"], "newest_end": bounds["e"]})
 
 
 def current_window_counts(latest: DataFrame, newest: DataFrame, horizon: str = "30m") -> DataFrame:

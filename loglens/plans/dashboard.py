@@ -9,7 +9,7 @@ from loglens.operators.metrics import metric_suite as suite
 from loglens.operators.requests import fill_defaults
 from loglens.operators.wire import decode_metrics as decode, encode_metrics, known_metrics, metric_names as names, \
     read_messages
-from loglens.session import run_dir, use_utc
+from loglens.session import run_dir, shared_dir, use_utc
 from loglens.sources.logs import read_log, write_batch
 from loglens.sources.tables import read_rules, read_table
 
@@ -64,8 +64,15 @@ def compact_metric_log(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _state(spark: SparkSession, tables: str, order: str = "window"):
-    known = _known(spark, tables)
-    return snap.latest_values(known, order), snap.latest_window(known)
+    """Current values and newest windows from one pass over the log.
+
+    The per-key state is checkpointed to the shared folder: it is far
+    smaller than the log, and both the values and the newest-window lookup
+    read it, so the log is decoded and shuffled only once.
+    """
+    shared_dir(spark)
+    state = snap.dashboard_state(_known(spark, tables), order).checkpoint()
+    return snap.state_values(state), snap.state_newest(state)
 
 
 def current_window_counts(spark: SparkSession, tables: str) -> DataFrame:
