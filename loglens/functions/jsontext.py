@@ -21,6 +21,20 @@ def _wrapped(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(",{}]"))
 
 
+def _first_of_pair(arr: Column, element_type: str) -> Column:
+    """Element 0 of an array that holds exactly two elements, else null.
+
+    Written as one fold so that ``arr`` (a JSON parse) appears once in the
+    plan and is evaluated once per row.
+    """
+    start = F.struct(F.lit(0).alias("n"), F.lit(None).cast(element_type).alias("first"))
+    return F.aggregate(
+        arr, start,
+        lambda acc, x: F.struct((acc["n"] + 1).alias("n"),
+                                F.when(acc["n"] == 0, x).otherwise(acc["first"]).alias("first")),
+        lambda acc: F.when(acc["n"] == 2, acc["first"]))
+
+
 def parse_object(text: Column, schema: str) -> Column:
     """The members of a text that is exactly one JSON object, as a struct.
 
@@ -28,8 +42,7 @@ def parse_object(text: Column, schema: str) -> Column:
     JSON object (white space around it is allowed).  A member of the wrong
     JSON type gives a null field without affecting the others.
     """
-    arr = F.from_json(_wrapped(text), f"array<struct<{schema}>>")
-    return F.when(F.size(arr) == 2, F.get(arr, 0))
+    return _first_of_pair(F.from_json(_wrapped(text), f"array<struct<{schema}>>"), f"struct<{schema}>")
 
 
 def object_members(text: Column) -> Column:
@@ -38,10 +51,9 @@ def object_members(text: Column) -> Column:
     A string member gives its content and any other value its JSON text.
     Null unless the whole text is one JSON object.
     """
-    arr = F.from_json(_wrapped(text), "array<map<string,string>>")
-    return F.when(F.size(arr) == 2, F.get(arr, 0))
+    return _first_of_pair(F.from_json(_wrapped(text), "array<map<string,string>>"), "map<string,string>")
 
 
 def is_object(text: Column) -> Column:
     """True when the text is exactly one JSON object, false otherwise."""
-    return F.coalesce(F.size(F.from_json(_wrapped(text), "array<map<string,string>>")) == 2, F.lit(False))
+    return F.coalesce(object_members(text).isNotNull(), F.lit(False))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from loglens.config import HORIZONS, TAG_PATTERN, known_tags
+from loglens.config import HORIZONS, TAG_PATTERN, known_tags, metric_tag
 
 
 def make_tag(field: Column, stat: Column, horizon: Column) -> Column:
@@ -21,9 +21,16 @@ def split_tag(tag: Column) -> tuple[Column, Column, Column]:
     return tuple(F.when(ok, F.regexp_extract(tag, TAG_PATTERN, i)) for i in (1, 2, 3))
 
 
-def is_known(field: Column, stat: Column, horizon: Column, horizons=HORIZONS) -> Column:
-    """True for the statistics the product computes, at the given horizons."""
-    cond = F.lit(False)
-    for f, s, h in known_tags(horizons):
-        cond = cond | ((field == f) & (stat == s) & (horizon == h))
-    return F.coalesce(cond, F.lit(False))
+def known_tag_names(horizons=HORIZONS) -> list[str]:
+    """The data_type tags of the statistics the product computes."""
+    return [metric_tag(f, s, h) for f, s, h in known_tags(horizons)]
+
+
+def is_known(tag: Column, horizons=HORIZONS) -> Column:
+    """True for the tags of the statistics the product computes.
+
+    A tag splits into exactly one (field, stat, horizon), so comparing the
+    whole tag with the known ones is the same test as comparing its parts,
+    and it is a single hash lookup.
+    """
+    return F.coalesce(tag.isin(*known_tag_names(horizons)), F.lit(False))

@@ -63,10 +63,8 @@ def decode_payload(value: Column) -> Column:
     gives all fields null.  Text members keep string content, or the JSON
     text of other values; contentLength must be a JSON integer in 32 bits.
     """
-    text = as_text(value) if value is not None else value
-    parsed = parse_object(text, PAYLOAD_SCHEMA)
-    return F.coalesce(parsed, F.struct(*[F.lit(None).cast(t).alias(n) for n, t in
-                                         (p.split() for p in PAYLOAD_SCHEMA.split(", "))]))
+    nulls = F.struct(*[F.lit(None).cast(t).alias(n) for n, t in (p.split() for p in PAYLOAD_SCHEMA.split(", "))])
+    return F.coalesce(parse_object(as_text(value), PAYLOAD_SCHEMA), nulls)
 
 
 def decode_requests(messages: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
@@ -74,13 +72,11 @@ def decode_requests(messages: DataFrame, keep: Sequence[str] = ("partition", "of
 
     ``messages`` has a binary or string ``value`` and a ``timestamp``; the
     columns in ``keep`` pass through.  Repeated payloads stay separate rows:
-    each message is one request.
+    each message is one request.  The decoded struct is expanded with
+    ``inline`` so the JSON parse runs once per message however many fields
+    are read from it.
     """
-    fields = decode_payload(F.col("value")).alias("r")
-    return (messages.select(*keep, fields, "timestamp")
-                    .select(*keep, *[F.col(f"r.{n}") for n in
-                                     ("httpVersion", "userAgent", "sourceIp", "contentLength", "contentType")],
-                            "timestamp"))
+    return messages.select(*keep, F.inline(F.array(decode_payload(F.col("value")))), "timestamp")
 
 
 def malformed_messages(messages: DataFrame) -> DataFrame:

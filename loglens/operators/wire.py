@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-from loglens.config import COUNTED_FIELDS, HORIZONS
+from loglens.config import COUNTED_FIELDS, HORIZONS, TAG_PATTERN
 from loglens.functions.jsontext import as_text, object_members, parse_object
 from loglens.functions.tags import is_known, make_tag, split_tag
 
@@ -61,7 +61,7 @@ def read_messages(log: DataFrame) -> DataFrame:
                       F.col("value").cast("string").alias("value"))
 
 
-def decode_metrics(log: DataFrame) -> DataFrame:
+def decode_metrics(log: DataFrame, dims: Sequence[str] = COUNTED_FIELDS) -> DataFrame:
     """Parse metric messages into tag parts, key, window bounds and value.
 
     Keeps messages whose value is one JSON object with a data_type matching
@@ -70,31 +70,38 @@ def decode_metrics(log: DataFrame) -> DataFrame:
     a numeric offset; they are read as instants.
     """
     text = as_text(F.col("value"))
-    parsed = log.select("partition", "offset", parse_object(text, METRIC_MEMBERS).alias("m"),
-                        object_members(text).alias("all"))
-    field, stat, horizon = split_tag(F.col("m.data_type"))
-    out = parsed.select(
+    members = METRIC_MEMBERS + "".join(f", {d} string" for d in dims)
+    both = F.struct(parse_object(text, members).alias("m"), text.alias("text"))
+    # Keep tagged objects inside the generator: there is no Filter node for
+    # the optimizer to push below the parse, so each message is parsed once.
+    tagged = F.filter(F.array(both), lambda s: F.coalesce(s["m"]["data_type"].rlike(TAG_PATTERN), F.lit(False)))
+    parsed = log.select("partition", "offset", F.inline(tagged))
+    field, stat, horizon = (F.regexp_extract(F.col("m.data_type"), TAG_PATTERN, i) for i in (1, 2, 3))
+    # The key member is named by the field: the usual fields come from the
+    # typed parse; any other name is looked up in a second, rarer parse.
+    key = F.try_element_at(object_members(F.col("text")), field)
+    for d in dims:
+        key = F.when(field == d, F.col(f"m.{d}")).otherwise(key)
+    return parsed.select(
         "partition", "offset", F.col("m.data_type").alias("data_type"),
         field.alias("field"), stat.alias("stat"), horizon.alias("horizon"),
-        F.when(stat == "count", F.try_element_at(F.col("all"), field)).alias("key"),
+        F.when(stat == "count", key).alias("key"),
         F.col("m.window.start").try_cast("timestamp").alias("window_start"),
         F.col("m.window.end").try_cast("timestamp").alias("window_end"),
         F.col("m.count").alias("count"), F.col("m.average").alias("average"),
     )
-    return out.where(F.col("field").isNotNull())
 
 
 def known_metrics(decoded: DataFrame, horizons: Sequence[str] = HORIZONS) -> DataFrame:
     """Decoded messages of the statistics the product computes."""
-    return decoded.where(is_known(F.col("field"), F.col("stat"), F.col("horizon"), horizons))
+    return decoded.where(is_known(F.col("data_type"), horizons))
 
 
 def metric_names(log: DataFrame) -> DataFrame:
     """Distinct tags in the log with their parts, a known flag and a count."""
     text = as_text(F.col("value"))
-    tags = (log.select(parse_object(text, "data_type string")["data_type"].alias("data_type"))
-               .where(F.col("data_type").isNotNull())
-               .groupBy("data_type").agg(F.count(F.lit(1)).alias("messages")))
+    present = F.filter(F.array(parse_object(text, "data_type string")), lambda s: s["data_type"].isNotNull())
+    tags = (log.select(F.inline(present)).groupBy("data_type").agg(F.count(F.lit(1)).alias("messages")))
     field, stat, horizon = split_tag(F.col("data_type"))
     return tags.select("data_type", field.alias("field"), stat.alias("stat"), horizon.alias("horizon"),
-                       is_known(field, stat, horizon).alias("known"), "messages")
+                       is_known(F.col("data_type")).alias("known"), "messages")

@@ -9,7 +9,7 @@ from loglens.operators.metrics import metric_suite
 from loglens.operators.requests import (content_length_headers, decode_requests as decode, encode_requests,
                                         extract_requests as extract, fill_defaults, malformed_messages)
 from loglens.operators.wire import encode_metrics
-from loglens.session import run_dir, use_utc
+from loglens.session import run_dir, shared_dir, use_utc
 from loglens.sources.logs import as_ingress, read_log, write_batch
 from loglens.sources.spool import spool_messages
 from loglens.sources.tables import read_rules, read_table
@@ -81,7 +81,9 @@ def request_metrics_to(messages: DataFrame, rules, egress_dir: str, batch_id: st
     ``batch_id``, and returned as metric rows.
     """
     requests = fill_defaults(decode(messages, keep=()))
-    metrics = metric_suite(requests, rules)
+    # Computed once: the same rows are published and returned.
+    shared_dir(messages.sparkSession)
+    metrics = metric_suite(requests, rules).checkpoint()
     write_batch(encode_metrics(metrics).withColumn("key", F.col("message_key").cast("binary"))
                                        .withColumn("value", F.col("value").cast("binary")),
                 egress_dir, batch_id)
