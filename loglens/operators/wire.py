@@ -54,6 +54,24 @@ def encode_metrics(metrics: DataFrame, dims: Sequence[str] = COUNTED_FIELDS,
     return metrics.select(tag.alias("data_type"), message_key.alias("message_key"), value.alias("value"), *keep)
 
 
+def egress_messages(metrics: DataFrame, batch_id: int, partitions: int = 8,
+                    dims: Sequence[str] = COUNTED_FIELDS) -> DataFrame:
+    """Metric rows as log messages: partition, offset, timestamp, key, value.
+
+    The partition follows from the message key, so all updates of one
+    statistic and key share a partition; the offset is the batch id, which
+    orders the updates of a key across batches.  ``data_type`` is kept.
+    """
+    m = encode_metrics(metrics, dims)
+    return m.select(
+        F.pmod(F.xxhash64("message_key"), F.lit(partitions)).cast("int").alias("partition"),
+        F.lit(batch_id).cast("long").alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.col("message_key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        "data_type")
+
+
 def read_messages(log: DataFrame) -> DataFrame:
     """A message log as text: partition, offset, timestamp, message_key, value."""
     return log.select("partition", "offset", "timestamp",

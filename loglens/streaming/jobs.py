@@ -22,7 +22,7 @@ from loglens.config import AVERAGED_FIELDS, COUNTED_FIELDS, HORIZONS, RUNNING, h
 from loglens.functions.agents import Rule, browser_family
 from loglens.operators import snapshot as snap
 from loglens.operators.requests import decode_requests, fill_defaults
-from loglens.operators.wire import decode_metrics, encode_metrics, known_metrics
+from loglens.operators.wire import decode_metrics, egress_messages, known_metrics
 from loglens.sources.logs import MESSAGE_SCHEMA, read_log, write_batch
 from loglens.sources.spool import direct_children, BINARY_FILE_SCHEMA
 
@@ -118,7 +118,7 @@ def streaming_suite(requests: DataFrame, counted: Sequence[str] = COUNTED_FIELDS
 
 def _batch_writer(out_dir: str, encode=None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(encode(batch) if encode else batch, out_dir, batch_id)
+        write_batch(encode(batch, batch_id) if encode else batch, out_dir, batch_id)
     return write
 
 
@@ -131,17 +131,29 @@ def start_totals(stats: DataFrame, out_dir: str, checkpoint: str, available_now:
     return writer.start()
 
 
-def start_metric_log(stats: DataFrame, egress_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Publish a statistics stream as keyed JSON messages to an egress folder."""
-    def encode(batch: DataFrame) -> DataFrame:
-        return (encode_metrics(batch).withColumn("key", F.col("message_key").cast("binary"))
-                                     .withColumn("value", F.col("value").cast("binary")))
+def start_metric_log(stats: DataFrame, egress_dir: str, checkpoint: str, available_now: bool = True,
+                     partitions: int = 8) -> StreamingQuery:
+    """Publish a statistics stream as keyed JSON messages to an egress folder.
+
+    Each batch carries the new totals of the statistics that changed; the
+    message offset is the batch id (see ``wire.egress_messages``), so the
+    egress folder reads back as a metric log.
+    """
+    def encode(batch: DataFrame, batch_id: int) -> DataFrame:
+        return egress_messages(batch, batch_id, partitions)
     writer = (stats.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                    .foreachBatch(_batch_writer(egress_dir, encode)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def read_metric_stream_result(spark: SparkSession, egress_dir: str) -> DataFrame:
+    """The current metric rows of an egress folder: the changelog compacted."""
+    known = known_metrics(decode_metrics(read_log(spark, egress_dir)))
+    return snap.compact_changelog(known).select(
+        "field", "stat", "horizon", "key", "window_start", "window_end", "count", "average")
+
+
 def latest_totals(spark: SparkSession, out_dir: str,
                   identity: Sequence[str] = ("field", "stat", "horizon", "key", "window_start")) -> DataFrame:
     """The current value per statistic: the row of the latest batch."""

@@ -144,3 +144,25 @@ def test_dashboard_feed_matches_the_batch_snapshot(spark, data_root, tmp_path):
     batch = snap.dashboard_snapshot(snap.latest_values(known), snap.latest_window(known), "30m")
     assert sorted(map(tuple, fed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
     assert read_log(spark, str(tmp_path / "snap")).select("batch").distinct().count() >= 3
+
+
+def test_in_order_stream_compacts_to_the_batch_suite(spark, data_root, tmp_path):
+    rules = [(r["priority"], r["pattern"], r["family"])
+             for r in spark.read.parquet(f"{data_root}/sf0.001/browser_rules.parquet").collect()]
+    log = spark.read.parquet(f"{data_root}/sf0.001/ingress_messages.parquet")
+    # Give every message a distinct, rising time so that no row is late.
+    ordered = log.withColumn("timestamp", F.timestamp_seconds(F.lit(1_772_409_600) + F.col("offset") * 600
+                                                              + F.col("partition") * 7))
+    folder = str(tmp_path / "ingress")
+    for i in range(3):
+        part = ordered.where((F.col("offset") * 3 / F.lit(ordered.select(F.max("offset")).first()[0] + 1)).cast("int") == i)
+        part.coalesce(1).write.parquet(f"{folder}/piece={i}")
+        for root, _, files in os.walk(f"{folder}/piece={i}"):
+            for f in files:
+                os.utime(os.path.join(root, f), (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = jobs.prepared_stream(jobs.read_message_stream(spark, folder, 1), rules)
+    egress = str(tmp_path / "egress")
+    jobs.start_metric_log(jobs.streaming_suite(stream, delay="100 days"), egress, str(tmp_path / "cp")).awaitTermination()
+    streamed = jobs.read_metric_stream_result(spark, egress)
+    batch = metric_suite(fill_defaults(jobs.decode_requests(ordered, keep=())), rules)
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
