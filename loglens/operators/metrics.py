@@ -174,15 +174,49 @@ def field_averages(requests: DataFrame, field: str, horizon: str, time_col: str
     return m.select("window_start", "window_end", "average")
 
 
-def heavy_hitters(requests: DataFrame, column: str = "sourceIp", support: float = 0.001) -> DataFrame:
-    """Values that hold at least ``support`` of all rows, with their counts.
+def _frequent_items(column: str, capacity: int):
+    """Per-partition Misra-Gries summary: at most ``capacity`` counters.
 
-    Counting is exact: partial aggregation keeps one row per value and task
-    before the shuffle, and the hash aggregate spills to disk, so memory per
-    task stays bounded however many values there are.  The row total is a
-    scalar subquery, so no join is needed to compare against it.
+    Arrow batches are counted with pandas and merged into the summary; when
+    it grows past ``capacity`` every counter drops by the (capacity+1)-th
+    largest count and non-positive ones go.  A value holding more than
+    1/(capacity+1) of the partition's rows always survives.
     """
-    counts = requests.groupBy(column).agg(F.count(F.lit(1)).alias("count_est"))
-    total = requests.select(F.count(F.lit(1))).scalar()
+    import pandas as pd
+
+    def summarise(batches):
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[column].value_counts(dropna=False)
+            summary = summary.add(counts, fill_value=0)
+            if len(summary) > capacity:
+                cut = summary.nlargest(capacity + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pd.DataFrame({column: summary.index.astype(object), "weight": summary.values.astype("int64")})
+    return summarise
+
+
+def heavy_hitters(requests: DataFrame, column: str = "sourceIp", support: float = 0.001,
+                  max_broadcast: int = 200_000) -> DataFrame:
+    """Values that hold at least ``support`` of all rows, with exact counts.
+
+    Pass one keeps, per partition, a frequent-items summary of at most
+    2/``support`` counters, so memory does not grow with the number of
+    distinct values; a value with a global share of at least ``support``
+    has at least that share in some partition and so survives there.
+    Pass two counts the surviving candidates exactly.  The candidate set is
+    broadcast only when its measured size is at most ``max_broadcast``;
+    otherwise it is joined with a shuffle.  The row total is a scalar
+    subquery, so no join is needed to compare against it.
+    """
+    capacity = int(math.ceil(2 / support))
+    values = requests.select(F.col(column).cast("string").alias(column))
+    candidates = (values.mapInPandas(_frequent_items(column, capacity), f"{column} string, weight long")
+                        .select(column).distinct())
+    if candidates.count() <= max_broadcast:
+        candidates = F.broadcast(candidates)
+    hits = values.join(candidates, column, "left_semi")
+    counts = hits.groupBy(column).agg(F.count(F.lit(1)).alias("count_est"))
+    total = values.select(F.count(F.lit(1))).scalar()
     return (counts.where(F.col("count_est") >= F.lit(support) * total)
                   .select(column, "count_est", (F.col("count_est") / total).alias("share")))
