@@ -14,11 +14,40 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 MESSAGE_SCHEMA = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
+def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return path.getFileSystem(conf).exists(path)
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(conf)
+
+
+def _committed(spark: SparkSession, folder: str) -> bool:
+    path, fs = _hadoop_path(spark, f"{folder}/_SUCCESS")
+    return fs.exists(path)
+
+
+def is_committed(spark: SparkSession, log_dir: str, batch_id: int | str) -> bool:
+    """True when batch ``batch_id`` of a log folder is committed."""
+    return _committed(spark, f"{log_dir.rstrip('/')}/batch={batch_id}")
+
+
+def has_batches(spark: SparkSession, log_dir: str) -> bool:
+    """True when a log folder holds at least one committed batch."""
+    path, fs = _hadoop_path(spark, f"{log_dir.rstrip('/')}/batch=*/_SUCCESS")
+    found = fs.globStatus(path)
+    return found is not None and len(found) > 0
+
+
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the zero-length files directly in ``folder``.
+
+    Spark's file scans skip zero-length files, so jobs that must see every
+    file list these from file metadata (no content is read).
+    """
+    path, fs = _hadoop_path(spark, folder)
+    if not fs.exists(path):
+        return []
+    return [st.getPath().toString() for st in fs.listStatus(path) if st.isFile() and st.getLen() == 0]
 
 
 def write_batch(messages: DataFrame, log_dir: str, batch_id: int | str) -> str:

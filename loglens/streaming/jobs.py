@@ -23,7 +23,7 @@ from loglens.functions.agents import Rule, browser_family
 from loglens.operators import snapshot as snap
 from loglens.operators.requests import decode_requests, fill_defaults
 from loglens.operators.wire import decode_metrics, egress_messages, known_metrics
-from loglens.sources.logs import MESSAGE_SCHEMA, read_log, write_batch
+from loglens.sources.logs import MESSAGE_SCHEMA, empty_files, has_batches, is_committed, read_log, write_batch
 from loglens.sources.spool import direct_children, BINARY_FILE_SCHEMA
 
 # Lateness the windowed statistics tolerate before a window is closed.
@@ -171,15 +171,34 @@ def relay_spool(spark: SparkSession, spool_dir: str, ingress_dir: str, checkpoin
     of sending.  Which files were sent is kept in the checkpoint, so after a
     stop the job resumes without resending or skipping a file.  Files are
     never deleted by the job.
+
+    Spark's file scan yields no row for a zero-length file, so each batch
+    also lists the empty files of the folder and sends those not sent
+    before.  The empty files of a batch are recorded under the checkpoint
+    before the batch is written, and a replayed batch reuses its record, so
+    they too are sent exactly once.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = direct_children(reader.load(f"{spool_dir.rstrip('/')}/*"), spool_dir)
-    messages = files.select("path", F.lit(None).cast("binary").alias("key"), F.col("content").alias("value"),
-                            F.current_timestamp().alias("timestamp"))
-    writer = (messages.writeStream.option("checkpointLocation", checkpoint)
-                      .foreachBatch(_batch_writer(ingress_dir)))
+    messages = files.select("path", F.lit(None).cast("binary").alias("key"), F.col("content").alias("value"))
+    record_dir = f"{checkpoint.rstrip('/')}/empty-files"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if not is_committed(session, record_dir, batch_id):
+            found = session.createDataFrame([(p,) for p in empty_files(session, spool_dir)], "path string")
+            if has_batches(session, record_dir):
+                sent = read_log(session, record_dir).where(F.col("batch") < batch_id).select("path")
+                found = found.join(sent, "path", "left_anti")
+            write_batch(found, record_dir, batch_id)
+        empties = session.read.parquet(f"{record_dir}/batch={batch_id}").select(
+            "path", F.lit(None).cast("binary").alias("key"), F.lit(b"").cast("binary").alias("value"))
+        out = batch.unionByName(empties).withColumn("timestamp", F.current_timestamp())
+        write_batch(out, ingress_dir, batch_id)
+
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

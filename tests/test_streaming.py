@@ -119,12 +119,15 @@ def test_relay_forwards_each_direct_file_once(spark, tmp_path):
     spool = tmp_path / "spool"
     (spool / "archive").mkdir(parents=True)
     docs = {f"{i:032x}": json.dumps({"httpVersion": "1.1", "contentLength": i}).encode() for i in range(6)}
-    for name, body in list(docs.items())[:3]:
+    docs[f"{6:032x}"] = b""
+    docs[f"{7:032x}"] = b""
+    for name, body in list(docs.items())[:3] + [list(docs.items())[6]]:
         (spool / name).write_bytes(body)
     (spool / "archive" / "old").write_bytes(b"{}")
+    (spool / "archive" / "empty").write_bytes(b"")
     ingress, cp = str(tmp_path / "ingress"), str(tmp_path / "cp")
     jobs.relay_spool(spark, str(spool), ingress, cp, max_files_per_trigger=2).awaitTermination()
-    for name, body in list(docs.items())[3:]:
+    for name, body in list(docs.items())[3:6] + [list(docs.items())[7]]:
         (spool / name).write_bytes(body)
     jobs.relay_spool(spark, str(spool), ingress, cp, max_files_per_trigger=2).awaitTermination()
     sent = [(os.path.basename(r["path"]), bytes(r["value"])) for r in spark.read.parquet(ingress).collect()]
