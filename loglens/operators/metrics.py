@@ -86,6 +86,11 @@ def metric_suite(requests: DataFrame,
         if windowed:
             rolled = rolled.where(F.col("ws").isNotNull())
     else:
+        # Rows of the horizon whose length is the grain need no roll-up when
+        # their key is not mapped: they come straight from the grain table,
+        # which keeps the largest share of rows out of the second shuffle.
+        grain_h = next((h for h, s in seconds.items() if s == grain), None)
+        direct = [f for f in (*counted, *averaged) if f not in maps] if grain_h else []
         targets = ([F.struct(F.lit(RUNNING).alias("horizon"), F.lit(None).cast("timestamp").alias("hws"))]
                    if RUNNING in horizons else [])
         targets += [F.struct(F.lit(h).alias("horizon"), bucket_start(F.col("ws"), s).alias("hws"))
@@ -96,8 +101,16 @@ def metric_suite(requests: DataFrame,
                         .where((F.col("horizon") == RUNNING) | F.col("hws").isNotNull()))
         if averaged:
             exploded = exploded.where(~((F.col("horizon") == RUNNING) & F.col("field").isin(*averaged)))
+        if direct:
+            exploded = exploded.where(~((F.col("horizon") == grain_h) & F.col("field").isin(*direct)))
         rolled = (exploded.groupBy("field", "horizon", "key", F.col("hws").alias("ws"))
                           .agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+        if direct:
+            # One predicate that also reads the aggregate's count, so it stays
+            # above the grain aggregation and its shuffle is reused as is.
+            keep = F.when(F.col("field").isin(*direct), F.col("ws").isNotNull() & (F.col("n") > 0)).otherwise(False)
+            as_is = fine.where(keep).select("field", F.lit(grain_h).alias("horizon"), "key", "ws", "n", "total")
+            rolled = rolled.unionByName(as_is)
 
     end = F.lit(None).cast("timestamp")
     for h, s in seconds.items():
