@@ -51,6 +51,24 @@ def read_message_stream(spark: SparkSession, log_dir: str, max_files_per_trigger
     return reader.option("recursiveFileLookup", "true").parquet(log_dir)
 
 
+def read_request_stream(spark: SparkSession, source: str, transport: str = "files",
+                        max_files_per_trigger: int | None = None, topic: str | None = None,
+                        options: dict[str, str] | None = None) -> DataFrame:
+    """The ingress log as a stream of messages.
+
+    ``transport="files"`` reads a message-log folder (``source`` is its
+    path); ``transport="kafka"`` subscribes to ``topic`` on the brokers named
+    by ``source``.  Either way the columns are partition, offset, timestamp,
+    key and value.
+    """
+    if transport == "files":
+        return read_message_stream(spark, source, max_files_per_trigger)
+    if transport == "kafka":
+        from loglens.sources.kafka import read_topic
+        return read_topic(spark, source, topic, streaming=True, extra=options)
+    raise ValueError(f"unknown transport {transport!r}")
+
+
 def prepared_stream(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Decode ingress messages, fill defaults and classify browsers.
 
