@@ -38,8 +38,8 @@ def has_batches(spark: SparkSession, log_dir: str) -> bool:
     return found is not None and len(found) > 0
 
 
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the zero-length files directly in ``folder``.
+def empty_file_status(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """(path, modification time in ms) of the zero-length files directly in ``folder``.
 
     Spark's file scans skip zero-length files, so jobs that must see every
     file list these from file metadata (no content is read).
@@ -47,7 +47,13 @@ def empty_files(spark: SparkSession, folder: str) -> list[str]:
     path, fs = _hadoop_path(spark, folder)
     if not fs.exists(path):
         return []
-    return [st.getPath().toString() for st in fs.listStatus(path) if st.isFile() and st.getLen() == 0]
+    return [(st.getPath().toString(), st.getModificationTime())
+            for st in fs.listStatus(path) if st.isFile() and st.getLen() == 0]
+
+
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the zero-length files directly in ``folder``."""
+    return [p for p, _ in empty_file_status(spark, folder)]
 
 
 def write_batch(messages: DataFrame, log_dir: str, batch_id: int | str) -> str:

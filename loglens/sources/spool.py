@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from loglens.sources.logs import empty_file_status
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -44,7 +46,10 @@ def read_spool(spark: SparkSession, folder: str, streaming: bool = False,
     """Read the spool folder as messages, in batch or as a stream of new files.
 
     Subfolders are not read.  As a stream, each file is read exactly once;
-    which files were read is kept in the query's checkpoint.
+    which files were read is kept in the query's checkpoint.  Spark's file
+    scan yields no row for a zero-length file: in batch they are added from
+    the folder's metadata; a stream does not see them (``relay_spool``
+    forwards them itself).
     """
     glob = f"{folder.rstrip('/')}/*"
     if streaming:
@@ -53,5 +58,9 @@ def read_spool(spark: SparkSession, folder: str, streaming: bool = False,
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     else:
         reader = spark.read.format("binaryFile")
-    listing = reader.load(glob)
-    return spool_messages(listing, folder)
+    messages = spool_messages(reader.load(glob), folder)
+    if streaming:
+        return messages
+    empties = spark.createDataFrame(empty_file_status(spark, folder), "path string, millis long").select(
+        "path", F.lit(b"").cast("binary").alias("value"), F.timestamp_millis("millis").alias("timestamp"))
+    return messages.unionByName(empties)

@@ -168,3 +168,14 @@ def test_in_order_stream_compacts_to_the_batch_suite(spark, data_root, tmp_path)
     streamed = jobs.read_metric_stream_result(spark, egress)
     batch = metric_suite(fill_defaults(jobs.decode_requests(ordered, keep=())), rules)
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_batch_spool_read_includes_empty_files(spark, tmp_path):
+    from loglens.sources.spool import read_spool
+    spool = tmp_path / "spool"
+    (spool / "archive").mkdir(parents=True)
+    (spool / "a").write_bytes(b'{"httpVersion":"1.1"}')
+    (spool / "b").write_bytes(b"")
+    (spool / "archive" / "c").write_bytes(b"{}")
+    got = sorted((os.path.basename(r["path"]), bytes(r["value"])) for r in read_spool(spark, str(spool)).collect())
+    assert got == [("a", b'{"httpVersion":"1.1"}'), ("b", b"")]
