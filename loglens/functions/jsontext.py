@@ -17,6 +17,10 @@ def as_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value.cast("string")), value.cast("string"))
 
 
+# RFC 8259 JSON only: Spark's reader accepts single quotes and NaN unless told not to.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _wrapped(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(",{}]"))
 
@@ -42,7 +46,7 @@ def parse_object(text: Column, schema: str) -> Column:
     JSON object (white space around it is allowed).  A member of the wrong
     JSON type gives a null field without affecting the others.
     """
-    return _first_of_pair(F.from_json(_wrapped(text), f"array<struct<{schema}>>"), f"struct<{schema}>")
+    return _first_of_pair(F.from_json(_wrapped(text), f"array<struct<{schema}>>", STRICT), f"struct<{schema}>")
 
 
 def object_members(text: Column) -> Column:
@@ -51,7 +55,18 @@ def object_members(text: Column) -> Column:
     A string member gives its content and any other value its JSON text.
     Null unless the whole text is one JSON object.
     """
-    return _first_of_pair(F.from_json(_wrapped(text), "array<map<string,string>>"), "map<string,string>")
+    return _first_of_pair(F.from_json(_wrapped(text), "array<map<string,string>>", STRICT), "map<string,string>")
+
+
+def member_is_string(text: Column, member: str) -> Column:
+    """True when the top-level ``member`` of a JSON object is a JSON string.
+
+    The text parse gives numbers and strings alike as text, so the JSON type
+    is read from a variant parse.  A document the variant parser refuses
+    (repeated member names) counts as a string member.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{member}", "variant"))
+    return F.coalesce(kind == "STRING", F.lit(True))
 
 
 def is_object(text: Column) -> Column:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from loglens.config import COUNTED_FIELDS, HORIZONS, TAG_PATTERN
-from loglens.functions.jsontext import as_text, object_members, parse_object
+from loglens.functions.jsontext import as_text, member_is_string, object_members, parse_object
 from loglens.functions.tags import is_known, make_tag, split_tag
 
 WIRE_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -118,8 +118,9 @@ def known_metrics(decoded: DataFrame, horizons: Sequence[str] = HORIZONS) -> Dat
 def metric_names(log: DataFrame) -> DataFrame:
     """Distinct tags in the log with their parts, a known flag and a count."""
     text = as_text(F.col("value"))
-    present = F.filter(F.array(parse_object(text, "data_type string")), lambda s: s["data_type"].isNotNull())
-    tags = (log.select(F.inline(present)).groupBy("data_type").agg(F.count(F.lit(1)).alias("messages")))
+    tagged = F.struct(parse_object(text, "data_type string")["data_type"].alias("data_type"), text.alias("text"))
+    present = F.filter(F.array(tagged), lambda s: s["data_type"].isNotNull() & member_is_string(s["text"], "data_type"))
+    tags = log.select(F.inline(present)).groupBy("data_type").agg(F.count(F.lit(1)).alias("messages"))
     field, stat, horizon = split_tag(F.col("data_type"))
     return tags.select("data_type", field.alias("field"), stat.alias("stat"), horizon.alias("horizon"),
                        is_known(F.col("data_type")).alias("known"), "messages")

@@ -1,4 +1,4 @@
 -- Reference result of parse_content_length, for DuckDB over the tables as views.
 SELECT request_id, list_filter(map_entries(headers), lambda e: lower(e.key) = 'content-length')[1].value AS header_value,
-       TRY_CAST(nullif(regexp_extract(list_filter(map_entries(headers), lambda e: lower(e.key) = 'content-length')[1].value, '^\s*([+-]?[0-9]+)', 1), '') AS BIGINT) AS content_length
+       TRY_CAST(nullif(regexp_extract(list_filter(map_entries(headers), lambda e: lower(e.key) = 'content-length')[1].value, '^[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]*([+-]?[0-9]+)', 1), '') AS BIGINT) AS content_length
 FROM raw_requests

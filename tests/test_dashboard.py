@@ -84,6 +84,7 @@ def test_metric_names_split_on_the_suffix(spark):
     assert got["a-b-count-window-30m"]["field"] == "a-b" and got["a-b-count-window-30m"]["messages"] == 2
     assert got["userAgent-count-window-running"]["known"] is True
     assert got["no-tag"]["field"] is None and got["no-tag"]["known"] is False
+    assert "5" not in got
 
 
 def test_encode_decode_round_trip_in_any_time_zone(spark):

@@ -28,7 +28,7 @@ RULES = [
 @pytest.mark.parametrize("value, expected", [
     ("42", 42), (" 42 ", 42), ("12abc", 12), ("1.9", 1), ("1e3", 1), ("-5", -5), ("+7", 7), ("4,096", 4),
     ("0x1A", 0), ("3000000000", 3000000000), ("abc", None), ("", None), ("   ", None), (None, None), ("+", None),
-    ("007", 7), ("99999999999999999999", None),
+    ("007", 7), ("99999999999999999999", None), ("\u00a042", 42), ("\x0b\ufeff-3", -3), ("\u200b5", None),
 ])
 def test_parse_content_length(spark, value, expected):
     df = spark.createDataFrame([(value,)], "v string")
@@ -76,6 +76,9 @@ DECODE_CASES = [
     ('{"httpVersion":"1.1"}]', (ND, 0, ND)),
     ('"text"', (ND, 0, ND)),
     (' {"httpVersion":"2.0"} ', ("2.0", 0, ND)),
+    ("{'httpVersion':'1.1'}", (ND, 0, ND)),
+    ('{"httpVersion":"1.1","contentLength":NaN}', (ND, 0, ND)),
+    ('null', (ND, 0, ND)),
 ]
 
 
@@ -95,7 +98,7 @@ def test_malformed_lists_exactly_the_non_objects(spark):
     msgs = spark.createDataFrame(rows, "partition int, offset bigint, value binary, timestamp timestamp")
     bad = {r["offset"] for r in malformed_messages(msgs).collect()}
     expected = {i for i, (v, _) in enumerate(DECODE_CASES)
-                if v is None or not v.strip().startswith("{") or i in (9, 15, 16, 17)} | {99}
+                if v is None or not v.strip().startswith("{") or i in (9, 15, 16, 17, 20, 21)} | {99}
     assert bad == expected
 
 
