@@ -193,19 +193,25 @@ def _frequent_items(column: str, capacity: int):
     Arrow batches are counted with pandas and merged into the summary; when
     it grows past ``capacity`` every counter drops by the (capacity+1)-th
     largest count and non-positive ones go.  A value holding more than
-    1/(capacity+1) of the partition's rows always survives.
+    1/(capacity+1) of the partition's rows always survives.  One extra row
+    (``is_total``) carries the partition's row count.
     """
     import pandas as pd
 
     def summarise(batches):
         summary = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
+            rows += len(batch)
             counts = batch[column].value_counts(dropna=False)
             summary = summary.add(counts, fill_value=0)
             if len(summary) > capacity:
                 cut = summary.nlargest(capacity + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame({column: summary.index.astype(object), "weight": summary.values.astype("int64")})
+        out = pd.DataFrame({column: summary.index.astype(object), "weight": summary.values.astype("int64"),
+                            "is_total": False})
+        total = pd.DataFrame({column: [None], "weight": [rows], "is_total": [True]})
+        yield pd.concat([out, total], ignore_index=True)
     return summarise
 
 
@@ -216,20 +222,21 @@ def heavy_hitters(requests: DataFrame, column: str = "sourceIp", support: float
     Pass one keeps, per partition, a frequent-items summary of at most
     2/``support`` counters, so memory does not grow with the number of
     distinct values; a value with a global share of at least ``support``
-    has at least that share in some partition and so survives there.
+    has at least that share in some partition and so survives there.  The
+    summaries (and the partition row counts) are small and checkpointed.
     Pass two counts the surviving candidates exactly.  The candidate set is
     broadcast only when its measured size is at most ``max_broadcast``;
-    otherwise it is joined with a shuffle.  The row total is a scalar
-    subquery, so no join is needed to compare against it.
+    otherwise it is joined with a shuffle.
     """
     capacity = int(math.ceil(2 / support))
     values = requests.select(F.col(column).cast("string").alias(column))
-    candidates = (values.mapInPandas(_frequent_items(column, capacity), f"{column} string, weight long")
-                        .select(column).distinct())
+    summaries = values.mapInPandas(_frequent_items(column, capacity),
+                                   f"{column} string, weight long, is_total boolean").checkpoint()
+    total = summaries.where(F.col("is_total")).select(F.sum("weight")).scalar()
+    candidates = summaries.where(~F.col("is_total")).select(column).distinct()
     if candidates.count() <= max_broadcast:
         candidates = F.broadcast(candidates)
     hits = values.join(candidates, column, "left_semi")
     counts = hits.groupBy(column).agg(F.count(F.lit(1)).alias("count_est"))
-    total = values.select(F.count(F.lit(1))).scalar()
     return (counts.where(F.col("count_est") >= F.lit(support) * total)
                   .select(column, "count_est", (F.col("count_est") / total).alias("share")))

@@ -14,7 +14,7 @@ from loglens.operators.metrics import (field_averages, field_counts, heavy_hitte
                                        windowed_averages as win_avg, windowed_counts as win_counts)
 from loglens.operators.requests import agent_families, encode_requests as encode, fill_defaults as defaults
 from loglens.operators.wire import encode_metrics as encode_metric_rows
-from loglens.session import use_utc
+from loglens.session import shared_dir, use_utc
 from loglens.sources.tables import read_rules, read_table
 
 
@@ -117,5 +117,6 @@ def encode_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 def heavy_source_ips_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Source addresses holding at least 0.1% of all requests, with counts and shares."""
+    shared_dir(spark)
     ips = _requests(spark, tables).select(F.coalesce("sourceIp", F.lit("Not Defined")).alias("sourceIp"))
     return heavy_hitters(ips, "sourceIp", 0.001)
