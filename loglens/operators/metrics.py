@@ -69,6 +69,9 @@ def metric_suite(requests: DataFrame,
     ws = bucket_start(ts, grain) if grain else F.lit(None).cast("timestamp")
     if not windowed:
         requests = requests.select(*counted, *averaged)
+    elif RUNNING not in horizons:
+        # Rows without a time belong to no window; say so where the scan sees it.
+        requests = requests.where(ts.isNotNull())
     base = requests.select(ws.alias("ws"), F.inline(F.array(*items)))
     fine = base.groupBy("field", "key", "ws").agg(F.count(F.lit(1)).alias("n"), F.sum("measure").alias("total"))
 
