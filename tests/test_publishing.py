@@ -1,6 +1,7 @@
 """Jobs that write logs: their messages decode back to what was written."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -45,3 +46,16 @@ def test_published_metrics_decode_to_the_suite(spark, data_root, tmp_path):
                                      F.get_json_object("value", "$.httpVersion"), F.get_json_object("value", "$.sourceIp"),
                                      F.get_json_object("value", "$.contentType"))).otherwise(F.col("data_type"))).alias("ok"))
     assert keys.where(~F.col("ok")).count() == 0
+
+
+def test_metrics_table_prunes_by_horizon(spark, data_root, tmp_path):
+    from loglens.sources.tables import read_metrics_table, write_metrics_table
+    tables = os.path.join(data_root, "sf0.001")
+    metrics = metric_suite(fill_defaults(spark.read.parquet(f"{tables}/requests.parquet")), read_rules(spark, tables))
+    path = str(tmp_path / "metrics")
+    write_metrics_table(metrics, path)
+    shown = read_metrics_table(spark, path, ("running", "30m"))
+    assert re.search(r"PartitionFilters: \[[^\]]*horizon", shown._jdf.queryExecution().executedPlan().toString())
+    expected = metrics.where(F.col("horizon").isin("running", "30m"))
+    assert shown.select(*metrics.columns).exceptAll(expected).count() == 0
+    assert expected.exceptAll(shown.select(*metrics.columns)).count() == 0
