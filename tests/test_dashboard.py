@@ -122,3 +122,25 @@ def test_compaction_is_idempotent_under_replay(spark):
     rest = snap.upsert_metrics(prefix, known.where(F.col("offset") >= 6))
     a = sorted(map(tuple, once.collect()), key=str)
     assert a == sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, rest.collect()), key=str)
+
+
+def test_labels_cut_by_code_points_and_titles_stay_utc(spark):
+    docs = [
+        {"userAgent": "Chrome Mobile", "count": 1, "data_type": "userAgent-count-window-running"},
+        {"userAgent": "Chrome Mobile!", "count": 2, "data_type": "userAgent-count-window-running"},
+        {"sourceIp": "😀😀😀😀😀😀😀😀😀😀😀😀😀😀", "window": w("00:30", "01:00"), "count": 3,
+         "data_type": "sourceIp-count-window-30m"},
+        {"window": w("00:30", "01:00"), "average": 2.5, "data_type": "contentLength-average-window-30m"},
+    ]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        known = known_metrics(decode_metrics(log_frame(spark, docs)))
+        rows = {r["key"]: r for r in snap.display_labels(snap.latest_values(known), snap.latest_window(known)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert rows["Chrome Mobile"]["label"] == "Chrome Mobile"
+    assert rows["Chrome Mobile!"]["label"] == "Chrome Mobile..."
+    assert rows["😀" * 14]["label"] == "😀" * 13 + "..."
+    assert rows["😀" * 14]["title"] == "sourceIp count 30m (2024-01-01 00:30:00 - 2024-01-01 01:00:00)"
+    assert rows[None]["label"] == "contentLength 30m" and rows[None]["title"] == "Averages"
