@@ -34,6 +34,28 @@ DEFAULT_DELAY = "5 seconds"
 MAX_FILE_AGE = "3650d"
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> str:
+    """Keep streaming state in RocksDB unless the session already chose a store.
+
+    The running statistics hold one state row per source address for ever;
+    RocksDB keeps that state on local disk instead of the executor heap.
+    The provider is fixed by a query's first run, so call this before the
+    first start.  Returns the provider in use.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider") and not _explicit(spark, key):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+    return spark.conf.get(key)
+
+
+def _explicit(spark: SparkSession, key: str) -> bool:
+    return key in dict(spark.sparkContext.getConf().getAll())
+
+
 def with_lateness(df: DataFrame, time_col: str = "timestamp", delay: str = DEFAULT_DELAY) -> DataFrame:
     """Mark ``time_col`` as event time with a watermark ``delay`` behind it.
 

@@ -179,3 +179,21 @@ def test_batch_spool_read_includes_empty_files(spark, tmp_path):
     (spool / "archive" / "c").write_bytes(b"{}")
     got = sorted((os.path.basename(r["path"]), bytes(r["value"])) for r in read_spool(spark, str(spool)).collect())
     assert got == [("a", b'{"httpVersion":"1.1"}'), ("b", b"")]
+
+
+def test_rocksdb_state_runs_the_running_totals(spark, data_root, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    try:
+        assert jobs.use_rocksdb_state(spark).endswith("RocksDBStateStoreProvider")
+        log, folder = _ingress(spark, data_root, tmp_path, pieces=2)
+        rules = [(1, "Chrome/", "Chrome")]
+        stats = jobs.running_totals(jobs.prepared_stream(jobs.read_message_stream(spark, folder, 1), rules))
+        jobs.start_totals(stats, str(tmp_path / "out"), str(tmp_path / "cp")).awaitTermination()
+        totals = jobs.latest_totals(spark, str(tmp_path / "out"), ("field", "stat", "horizon", "key"))
+        assert totals.where(F.col("field") == "httpVersion").agg(F.sum("count")).first()[0] == log.count()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
