@@ -92,7 +92,7 @@ def display_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dashboard_snapshot(spark: SparkSession, tables: str) -> DataFrame:
-    """The 30-minute dashboard table, newest window first."""
+    """The 30-minute dashboard table; a newer window beats late updates of older ones."""
     return snap.dashboard_snapshot(*_state(spark, tables), "30m")
 
 
