@@ -5,17 +5,20 @@ Output rows have the columns of ``METRIC_COLUMNS``: a row is identified by
 averages carry ``average`` and a null key, and running rows have null
 window bounds.
 
-Plan.  All statistics come from one scan and one large shuffle: each request
-is unpivoted into one row per counted field plus one per averaged field, and
-aggregated at the finest window grain (the greatest common divisor of the
-window lengths, 30 minutes by default), with null-time rows kept in a bucket
-of their own.  Longer windows and all-time totals are then rolled up from
-that much smaller table, since every epoch-aligned window of a longer horizon
-is a union of grain windows.  Partial (map-side) aggregation happens before
-each shuffle, so a key that holds a large share of all rows reaches the
-shuffle as one row per task.  User agents are classified into browser
-families after the first aggregation, once per distinct (agent, grain window)
-instead of once per request.
+Plan.  All statistics come from one scan and two shuffles.  Grouping sets
+give each counted field its own (grain bucket, value) grouping and the
+averaged fields a (grain bucket) grouping, so each request is expanded once
+per set in generated code and aggregated at the finest window grain (the
+greatest common divisor of the window lengths, 30 minutes by default);
+null-time rows keep a bucket of their own.  Every horizon, the all-time one
+included, is then rolled up from that much smaller table in one second
+aggregation, since every epoch-aligned window of a longer horizon is a union
+of grain windows.  Each shuffle has a single consumer, so the plan does not
+depend on the engine noticing that two subtrees are the same.  Partial
+(map-side) aggregation happens before each shuffle, so a key that holds a
+large share of all rows reaches the shuffle as one row per task.  User
+agents are classified into browser families after the first aggregation,
+once per distinct (agent, grain window) instead of once per request.
 """
 
 from __future__ import annotations
@@ -41,6 +44,36 @@ def _key_maps(rules: Sequence[Rule] | None) -> dict[str, KeyMap]:
     return {"userAgent": lambda c: browser_family(c, rules)}
 
 
+def _grain_table(requests: DataFrame, counted: Sequence[str], averaged: Sequence[str]) -> DataFrame:
+    """Rows (field, key, ws, n, total) at the grain, from one aggregation.
+
+    Grouping sets give every counted field its own (bucket, value) grouping
+    and the averaged fields a (bucket) grouping in a single pass: Spark
+    expands each row once per set inside generated code and aggregates
+    partially before the shuffle.  ``grouping_id`` tells the sets apart, so
+    a missing value is never mistaken for another set's row.
+    """
+    names = ["__ws", *counted]
+    sets = [["__ws", f] for f in counted] + ([["__ws"]] if averaged else [])
+    width = len(names)
+
+    def gid(grouped):
+        return sum(1 << (width - 1 - i) for i, c in enumerate(names) if c not in grouped)
+
+    sums = [F.sum(F.col(m).cast("long")).alias(f"__total{i}") for i, m in enumerate(averaged)]
+    agg = requests.groupingSets(sets, *names).agg(F.count(F.lit(1)).alias("n"), *sums, F.grouping_id().alias("__gid"))
+    rows = [F.when(F.col("__gid") == gid({"__ws", f}),
+                   F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("key"),
+                            F.lit(None).cast("long").alias("total")))
+            for f in counted]
+    rows += [F.when(F.col("__gid") == gid({"__ws"}),
+                    F.struct(F.lit(m).alias("field"), F.lit(None).cast("string").alias("key"),
+                             F.col(f"__total{i}").alias("total")))
+             for i, m in enumerate(averaged)]
+    present = F.filter(F.array(*rows), lambda r: r.isNotNull())
+    return agg.select(F.col("__ws").alias("ws"), "n", F.inline(present)).select("field", "key", "ws", "n", "total")
+
+
 def metric_suite(requests: DataFrame,
                  rules: Sequence[Rule] | None = None,
                  counted: Sequence[str] = COUNTED_FIELDS,
@@ -62,18 +95,13 @@ def metric_suite(requests: DataFrame,
     grain = reduce(math.gcd, seconds.values()) if windowed else None
 
     ts = F.col(time_col)
-    items = [F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("key"),
-                      F.lit(None).cast("long").alias("measure")) for f in counted]
-    items += [F.struct(F.lit(m).alias("field"), F.lit(None).cast("string").alias("key"),
-                       F.col(m).cast("long").alias("measure")) for m in averaged]
     ws = bucket_start(ts, grain) if grain else F.lit(None).cast("timestamp")
     if not windowed:
         requests = requests.select(*counted, *averaged)
     elif RUNNING not in horizons:
         # Rows without a time belong to no window; say so where the scan sees it.
         requests = requests.where(ts.isNotNull())
-    base = requests.select(ws.alias("ws"), F.inline(F.array(*items)))
-    fine = base.groupBy("field", "key", "ws").agg(F.count(F.lit(1)).alias("n"), F.sum("measure").alias("total"))
+    fine = _grain_table(requests.withColumn("__ws", ws), counted, averaged)
 
     mapped = F.col("key")
     for f, fn in maps.items():
@@ -89,58 +117,38 @@ def metric_suite(requests: DataFrame,
         if windowed:
             rolled = rolled.where(F.col("ws").isNotNull())
     else:
-        # Rows of the horizon whose length is the grain need no roll-up when
-        # their key is not mapped: they come straight from the grain table,
-        # which keeps the largest share of rows out of the second shuffle.
-        grain_h = next((h for h, s in seconds.items() if s == grain), None)
-        direct = [f for f in (*counted, *averaged) if f not in maps] if grain_h else []
         targets = ([F.struct(F.lit(RUNNING).alias("horizon"), F.lit(None).cast("timestamp").alias("hws"))]
                    if RUNNING in horizons else [])
         targets += [F.struct(F.lit(h).alias("horizon"), bucket_start(F.col("ws"), s).alias("hws"))
                     for h, s in seconds.items()]
         # Map keys first, so each grain row is classified once, not once per horizon.
         keyed = fine.select("field", mapped.alias("key"), "ws", "n", "total")
-        exploded = (keyed.select("field", "key", "ws", "n", "total", F.inline(F.array(*targets)))
+        exploded = (keyed.select("field", "key", "n", "total", F.inline(F.array(*targets)))
                         .where((F.col("horizon") == RUNNING) | F.col("hws").isNotNull()))
-        if averaged:
-            exploded = exploded.where(~((F.col("horizon") == RUNNING) & F.col("field").isin(*averaged)))
-        if direct:
-            exploded = exploded.where(~((F.col("horizon") == grain_h) & F.col("field").isin(*direct)))
+        if averaged and RUNNING in horizons:
+            # One zero-count row per measure, so the all-time mean exists
+            # (as 0.0) even when there are no requests at all.
+            zeros = requests.sparkSession.range(1).select(F.inline(F.array(*[
+                F.struct(F.lit(m).alias("field"), F.lit(None).cast("string").alias("key"),
+                         F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("total"),
+                         F.lit(RUNNING).alias("horizon"), F.lit(None).cast("timestamp").alias("hws"))
+                for m in averaged])))
+            exploded = exploded.unionByName(zeros)
         rolled = (exploded.groupBy("field", "horizon", "key", F.col("hws").alias("ws"))
                           .agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
-        if direct:
-            # One predicate that also reads the aggregate's count, so it stays
-            # above the grain aggregation and its shuffle is reused as is.
-            keep = F.when(F.col("field").isin(*direct), F.col("ws").isNotNull() & (F.col("n") > 0)).otherwise(False)
-            as_is = fine.where(keep).select("field", F.lit(grain_h).alias("horizon"), "key", "ws", "n", "total")
-            rolled = rolled.unionByName(as_is)
 
     end = F.lit(None).cast("timestamp")
     for h, s in seconds.items():
         end = F.when(F.col("horizon") == h, plus_seconds(F.col("ws"), s)).otherwise(end)
     is_avg = F.col("field").isin(*averaged) if averaged else F.lit(False)
-    grouped = rolled.select(
+    return rolled.select(
         "field",
         F.when(is_avg, F.lit("average")).otherwise(F.lit("count")).alias("stat"),
         "horizon", "key",
         F.col("ws").alias("window_start"), end.alias("window_end"),
         F.when(~is_avg, F.col("n")).alias("count"),
-        F.when(is_avg, F.col("total") / F.col("n")).alias("average"),
+        F.when(is_avg, F.when(F.col("n") > 0, F.col("total") / F.col("n")).otherwise(F.lit(0.0))).alias("average"),
     )
-    if not (averaged and RUNNING in horizons):
-        return grouped
-
-    # All-time means: a global aggregate always yields one row, even for no
-    # input.  It reads the same grain table, so its shuffle is reused.
-    sums = fine.agg(*[F.sum(F.when(F.col("field") == m, F.col(c))).alias(f"{c}{i}")
-                      for i, m in enumerate(averaged) for c in ("n", "total")])
-    running = sums.select(F.inline(F.array(*[
-        F.struct(F.lit(m).alias("field"), F.lit("average").alias("stat"), F.lit(RUNNING).alias("horizon"),
-                 F.lit(None).cast("string").alias("key"), F.lit(None).cast("timestamp").alias("window_start"),
-                 F.lit(None).cast("timestamp").alias("window_end"), F.lit(None).cast("long").alias("count"),
-                 F.coalesce(F.col(f"total{i}") / F.col(f"n{i}"), F.lit(0.0)).alias("average"))
-        for i, m in enumerate(averaged)])))
-    return grouped.unionByName(running)
 
 
 def running_counts(requests: DataFrame, rules: Sequence[Rule] | None = None,
