@@ -20,6 +20,7 @@ MODULES = (requests, ingest, dashboard)
 
 
 def named_jobs() -> dict:
+    """The jobs of the plans modules that take (spark, tables), by name."""
     jobs = {}
     for module in MODULES:
         for name, fn in vars(module).items():
@@ -32,6 +33,7 @@ def named_jobs() -> dict:
 
 
 def main(argv=None) -> None:
+    """List the jobs, or run one and write its result."""
     parser = argparse.ArgumentParser(prog="loglens", description="HTTP request-log statistics on Spark")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the named jobs")

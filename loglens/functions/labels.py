@@ -23,4 +23,5 @@ def count_title(field: Column, horizon: Column, start: Column, end: Column) -> C
 
 
 def average_label(field: Column, horizon: Column) -> Column:
+    """'<field> <horizon>', the bar label of a mean."""
     return F.concat_ws(" ", field, horizon)

@@ -8,6 +8,7 @@ from loglens.config import HORIZONS, TAG_PATTERN, known_tags, metric_tag
 
 
 def make_tag(field: Column, stat: Column, horizon: Column) -> Column:
+    """'<field>-<stat>-window-<horizon>', the data_type of a metric message."""
     return F.concat_ws("-", field, stat, F.lit("window"), horizon)
 
 
