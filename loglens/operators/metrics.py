@@ -44,7 +44,7 @@ def _key_maps(rules: Sequence[Rule] | None) -> dict[str, KeyMap]:
     return {"userAgent": lambda c: browser_family(c, rules)}
 
 
-def _grain_table(requests: DataFrame, counted: Sequence[str], averaged: Sequence[str]) -> DataFrame:
+def grain_table(requests: DataFrame, counted: Sequence[str], averaged: Sequence[str]) -> DataFrame:
     """Rows (field, key, ws, n, total) at the grain, from one aggregation.
 
     Grouping sets give every counted field its own (bucket, value) grouping
@@ -101,7 +101,7 @@ def metric_suite(requests: DataFrame,
     elif RUNNING not in horizons:
         # Rows without a time belong to no window; say so where the scan sees it.
         requests = requests.where(ts.isNotNull())
-    fine = _grain_table(requests.withColumn("__ws", ws), counted, averaged)
+    fine = grain_table(requests.withColumn("__ws", ws), counted, averaged)
 
     mapped = F.col("key")
     for f, fn in maps.items():

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.config import AVERAGED_FIELDS, COUNTED_FIELDS, HORIZONS, RUNNING, horizon_seconds
 from loglens.functions.agents import Rule, browser_family
 from loglens.operators import snapshot as snap
+from loglens.operators.metrics import grain_table
 from loglens.operators.requests import decode_requests, fill_defaults
 from loglens.operators.wire import decode_metrics, egress_messages, known_metrics
 from loglens.sources.logs import MESSAGE_SCHEMA, empty_files, has_batches, is_committed, read_log, write_batch
@@ -120,11 +121,15 @@ def _finish(agg: DataFrame, averaged: Sequence[str], horizon) -> DataFrame:
 
 def running_totals(requests: DataFrame, counted: Sequence[str] = COUNTED_FIELDS,
                    averaged: Sequence[str] = AVERAGED_FIELDS, time_col: str = "timestamp") -> DataFrame:
-    """All-time counts and means of a request stream, as one aggregation."""
-    long = _unpivot(requests, counted, averaged, time_col)
-    agg = (long.groupBy("field", "key").agg(F.count(F.lit(1)).alias("n"), F.sum("measure").alias("total"))
-               .withColumns({"window_start": F.lit(None).cast("timestamp"),
-                             "window_end": F.lit(None).cast("timestamp")}))
+    """All-time counts and means of a request stream, as one aggregation.
+
+    The same grouping sets as the batch suite: one (value) grouping per
+    counted field and one global grouping for the means, expanded per row
+    in generated code.
+    """
+    grain = grain_table(requests.withColumn("__ws", F.lit(None).cast("timestamp")), counted, averaged)
+    agg = grain.select("field", "key", "n", "total").withColumns(
+        {"window_start": F.lit(None).cast("timestamp"), "window_end": F.lit(None).cast("timestamp")})
     return _finish(agg, averaged, F.lit(RUNNING))
 
 
