@@ -179,8 +179,20 @@ class NgramModel:
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Per text: tokens, known tokens, log10 probability by single words, and by the model."""
-        words, pairs, contexts, followers = self._tables()
         every, before, first = tokens(Words(texts))
+        known, base, log_prob = self.token_scores(every, before)
+        return np.diff(first), *(sums_by_text(x, first) for x in (known, base, log_prob))
+
+    def pair_log_probs(self, before: str, words: list[str | None]) -> np.ndarray:
+        """Log10 probability of each word, or of the end (null), after the word ``before``."""
+        hashes = Words(pa.array([before, *(w or "" for w in words)])).hashes()
+        every = np.full(len(words), END)
+        every[[w is not None for w in words]] = hashes[1:]
+        return self.token_scores(every, np.full(len(words), hashes[0]))[2]
+
+    def token_scores(self, every: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: whether it is known, and its log10 probability by itself and after what stands before it."""
+        words, pairs, contexts, followers = self._tables()
         kind, at = distinct(every)
         known = words.get(every[at])
         base = np.log10((known + 1.0) / (self.n_tokens + self.n_words + 1))
@@ -195,7 +207,7 @@ class NgramModel:
         seen = pairs.get(pair_keys(before[pair_at], every[pair_at])).astype(float)
         own = (seen - self.pair_discounts[np.minimum(seen, 3).astype(int)])[pair_kind] / total[context_kind]
         log_prob = np.log10(own + rest[context_kind] * lower[kind])
-        return (np.diff(first), sums_by_text((known > 0)[kind].astype(np.int64), first), sums_by_text(base[kind], first), sums_by_text(log_prob, first))
+        return (known > 0)[kind].astype(np.int64), base[kind], log_prob
 
 
 def fit_ngrams(docs: DataFrame, text_column: str = "text") -> NgramModel:

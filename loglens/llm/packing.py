@@ -24,8 +24,8 @@ from .words import chunks
 
 #: Tokens of padding that a cut between sentences, or inside one, may save at least.
 SENTENCE_PENALTY, INNER_PENALTY = 2, 6
-#: Inside a sentence, places to cut lie this many tokens apart.
-INNER_STEP = 24
+#: Inside a sentence, places to cut lie this many tokens apart; a power of two, so that they fill a sequence.
+INNER_STEP = 16
 #: Tokens planned at a time; the last sequences of a plan are planned again with what follows.
 STRETCH = 1 << 19
 

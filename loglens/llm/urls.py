@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A segment stays in a template if this share of its host's paths has it there, the first time not counted.
+#: A segment stays in a template if this share of its host's paths has it there, the first two times not counted.
 CONSTANT_SHARE = 0.05
 #: A branch stands alone if its share of blocked addresses is this many standard errors from its siblings'.
 APART = 2.0
@@ -53,7 +53,7 @@ def _with_templates(pages: DataFrame) -> DataFrame:
     pages = pages.withColumn("segments", F.array_remove(F.split("path", "/"), ""))
     counted = pages.select("host", F.posexplode("segments").alias("depth", "segment")).groupBy("host", "depth", "segment").count()
     totals = counted.groupBy("host", "depth").agg(F.sum("count").alias("total"))
-    constant = (counted.join(totals, ["host", "depth"]).where(F.col("count") - 1 >= CONSTANT_SHARE * F.col("total"))
+    constant = (counted.join(totals, ["host", "depth"]).where(F.col("count") - 2 >= CONSTANT_SHARE * F.col("total"))
                 .groupBy("host").agg(F.collect_set(F.concat("depth", F.lit(":"), "segment")).alias("constant")))
     stays = lambda s, i: F.coalesce(F.array_contains("constant", F.concat(i, F.lit(":"), s)), F.lit(False))
     template = F.concat_ws("/", F.transform("segments", lambda s, i: F.when(stays(s, i), s).otherwise("*")))
