@@ -25,8 +25,12 @@ from .words import Words, chunks, mix
 
 #: A pair at similarity 0.8 is missed by all bands with a probability of about 3 in a million.
 BANDS, BAND_SIZE = 42, 6
-#: Candidates go on if their minima agree up to this much less often than texts at the threshold (5 standard deviations).
-SLACK = 0.13
+#: Candidates go on if their minima agree up to this much less often than texts at the threshold (4 standard deviations).
+SLACK = 0.1
+#: Rows of a bucket that are compared with each other in one block.
+BLOCK = 4096
+#: Groups of ids by which texts are picked before a join; this bounds what is broadcast.
+ID_GROUPS = 1 << 18
 
 _random = np.random.default_rng(97)
 _FACTORS = _random.integers(0, 2**31, BANDS * BAND_SIZE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -105,15 +109,76 @@ def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.mapInArrow(sign, f"id {kind}, n_shingles long, class binary, bands array<long>, sketch binary")
 
 
-def _alike(pairs: DataFrame, signed: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are at least ``percent`` per cent alike, after a look at their sketches."""
+def _look(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches agree often enough for sets that are ``percent`` per cent alike."""
     kind = pairs.schema["a"].dataType.simpleString()
-    least = percent / 100 - SLACK
 
     def look(batches):
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("sketch_a", "sketch_b"))
-            yield batch.filter(pa.array((a == b).mean(axis=1) >= least)).select(["a", "b"])
+            yield batch.filter(pa.array((a == b).mean(axis=1) >= percent / 100 - SLACK)).select(["a", "b"])
+
+    a, b = (signed.select(F.col("id").alias(s), F.col("sketch").alias(f"sketch_{s}"), F.col("n_shingles").alias(f"n_{s}")) for s in "ab")
+    near = pairs.join(a, "a").join(b, "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    return near.select("a", "b", "sketch_a", "sketch_b").mapInArrow(look, f"a {kind}, b {kind}")
+
+
+def _look_across(members: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Like ``_look`` for the texts of each bucket that belong to different groups so far.
+
+    ``members`` has columns bucket, id and part.  A large bucket is cut into
+    blocks and each pair of blocks is a task's unit of work, so neither a task's
+    memory nor its output grows with all pairs of a bucket.
+    """
+    kind = members.schema["id"].dataType.simpleString()
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    rows = members.join(sizes, "bucket").join(signed.select("id", "n_shingles", "sketch"), "id")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("unit"), "id", F.xxhash64("part").alias("part"),
+                       "n_shingles", "sketch", (F.col("block") == F.col("other")).alias("home"), F.when(F.col("blocks") > 1, F.col("block")).otherwise(-1).alias("block"))
+
+    def compare(batches):
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])]).combine_chunks()
+            units = table["unit"].to_numpy()
+            begins = np.flatnonzero(np.concatenate([[True], units[1:] != units[:-1]])) if len(units) else np.zeros(1, np.int64)
+            held = table.slice(int(begins[-1]))
+            yield from pairs_of(table.slice(0, int(begins[-1])), begins)
+        if held is not None and held.num_rows:
+            yield from pairs_of(held, np.array([0, held.num_rows]))
+
+    def pairs_of(table, begins):
+        """``begins``: where the units start, and the end of the last."""
+        if not table.num_rows:
+            return
+        part, size, block, home = (table[c].to_numpy(zero_copy_only=False) for c in ("part", "n_shingles", "block", "home"))
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
+        left, right = [], []
+        for begin, end in zip(begins[:-1], begins[1:]):
+            step = max(1, (1 << 15) // (end - begin))
+            inner = home[begin:end].all()
+            for i in range(begin, end, step):
+                j = min(i + step, end)
+                fits = (part[i:j, None] != part[begin:end]) & (100 * np.minimum(size[i:j, None], size[begin:end]) >= percent * np.maximum(size[i:j, None], size[begin:end]))
+                fits &= np.arange(i, j)[:, None] < np.arange(begin, end)
+                if not inner:
+                    fits &= block[i:j, None] != block[begin:end]
+                a, b = np.nonzero(fits)
+                for k in range(0, len(a), 1 << 15):
+                    x, y = a[k : k + (1 << 15)] + i, b[k : k + (1 << 15)] + begin
+                    near = (sketch[x] == sketch[y]).mean(axis=1) >= percent / 100 - SLACK
+                    left.append(x[near])
+                    right.append(y[near])
+        if left:
+            yield pa.RecordBatch.from_arrays([table["id"].take(pa.array(np.concatenate(side))).combine_chunks() for side in (left, right)], ["a", "b"])
+
+    return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, f"a {kind}, b {kind}").distinct()
+
+
+def _confirm(near: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are at least ``percent`` per cent alike."""
+    kind = near.schema["a"].dataType.simpleString()
 
     def confirm(batches):
         for batch in batches:
@@ -122,14 +187,12 @@ def _alike(pairs: DataFrame, signed: DataFrame, texts: DataFrame, shingle: int,
                 shared = np.bincount((np.intersect1d(a, b, assume_unique=True) >> _ROW).astype(np.int64), minlength=part.num_rows)
                 yield part.filter(pa.array(100 * shared >= percent * (size_a + size_b - shared))).select(["a", "b"])
 
-    side = lambda table, column, s: table.select(F.col("id").alias(s), F.col(column).alias(f"{column}_{s}"), *([F.col("n_shingles").alias(f"n_{s}")] if column == "sketch" else []))
-    near = pairs.join(side(signed, "sketch", "a"), "a").join(side(signed, "sketch", "b"), "b")
-    near = near.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b", "sketch_a", "sketch_b")
-    near = saved(near.mapInArrow(look, f"a {kind}, b {kind}"), "candidates")
     wanted = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
-    texts = saved(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
-    both = near.join(side(texts, "text", "a"), "a").join(side(texts, "text", "b"), "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(confirm, f"a {kind}, b {kind}")
+    group = F.pmod(F.xxhash64("id"), F.lit(ID_GROUPS)).alias("group")
+    picked = texts.withColumn("group", group).join(F.broadcast(wanted.select(group).distinct()), "group", "left_semi").drop("group")
+    texts = saved(picked.join(wanted, "id", "left_semi"), "candidate-texts")
+    a, b = (texts.select(F.col("id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
+    return near.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, f"a {kind}, b {kind}")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -166,29 +229,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rows = saved(_signatures(texts, shingle), "signatures")
     known = rows.where("id is not null and n_shingles > 0")
-    classes = saved(known.groupBy("class").agg(F.min("id").alias("first")), "classes")
-    signed = known.join(classes.select(F.col("first").alias("id"), "class"), ["id", "class"], "left_semi").dropDuplicates(["id"])
-    signed = saved(signed.select("id", "n_shingles", "bands", "sketch"), "representatives")
+    signed = known.groupBy("class").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch")])
+    signed = saved(signed, "representatives")  # equal sets have equal bands and sketches
 
     buckets = signed.select("id", F.explode("bands").alias("bucket"))
     hubs = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("bucket", "hub")
     shared = saved(buckets.join(hubs, "bucket"), "buckets")
     spokes = saved(shared.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), "spokes")
-    links = saved(_alike(spokes, signed, texts, shingle, percent), "spoke-links")
+    links = saved(_confirm(saved(_look(spokes, signed, percent), "near-spokes"), texts, shingle, percent), "spoke-links")
     groups = connected_components(links)
 
     placed = shared.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("part"))
     mixed = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("bucket")
-    rest = saved(placed.join(mixed, "bucket", "left_semi"), "mixed-buckets")
-    one, other = (rest.select("bucket", F.col("id").alias(s), F.col("part").alias(f"part_{s}")) for s in "ab")
-    across = one.join(other, "bucket").where("part_a > part_b").select("a", "b").distinct()
-    tested = spokes.select(F.greatest("a", "b").alias("x"), F.least("a", "b").alias("y"))
-    across = across.join(tested, (F.greatest("a", "b") == F.col("x")) & (F.least("a", "b") == F.col("y")), "left_anti")
-    more = saved(_alike(across, signed, texts, shingle, percent), "other-links")
+    across = _look_across(placed.join(mixed, "bucket", "left_semi").distinct(), signed, percent)
+    tested = spokes.select("a", "b").union(spokes.select("b", "a"))
+    across = saved(across.join(tested, ["a", "b"], "left_anti"), "near-others")
+    more = saved(_confirm(across, texts, shingle, percent), "other-links")
     if more.limit(1).count():
         groups = connected_components(links.union(more))
 
-    of_class = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").select("class", F.coalesce("component", "first").alias("component"))
+    of_class = signed.select("class", "id").join(groups, "id", "left").select("class", F.coalesce("component", "id").alias("component"))
     result = rows.select("id", "n_shingles", "class").join(of_class, "class", "left")
     component = F.coalesce("component", "id")
     return result.select(F.col("id").alias(id_column), "n_shingles", F.when(F.col("id").isNotNull(), component).alias("component_id"),
