@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from loglens.operators import snapshot as snap
 from loglens.operators.metrics import metric_suite as suite
 from loglens.operators.requests import fill_defaults
-from loglens.operators.wire import decode_metrics as decode, encode_metrics, known_metrics, metric_names as names, \
+from loglens.operators.wire import decode_metrics as decode, egress_messages, known_metrics, metric_names as names, \
     read_messages
 from loglens.session import run_dir, shared_dir, use_utc
-from loglens.sources.logs import read_log, write_batch
+from loglens.sources.logs import read_batch, write_batch
 from loglens.sources.tables import read_rules, read_table
 
 
@@ -82,8 +82,8 @@ def current_window_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def positive_averages(spark: SparkSession, tables: str) -> DataFrame:
     """Running and 30-minute mean content lengths above zero."""
-    latest, _ = _state(spark, tables)
-    return snap.positive_averages(latest, "30m")
+    averages = _known(spark, tables).where(F.col("stat") == "average")
+    return snap.positive_averages(snap.state_values(snap.dashboard_state(averages, "window")), "30m")
 
 
 def display_labels(spark: SparkSession, tables: str) -> DataFrame:
@@ -116,11 +116,8 @@ def write_metric_log_to(metrics: DataFrame, egress_dir: str, batch_id: str = "0"
 
     Returns the messages read back from the egress folder.
     """
-    messages = encode_metrics(metrics)
-    folder = write_batch(messages.withColumn("key", F.col("message_key").cast("binary"))
-                                 .withColumn("value", F.col("value").cast("binary")),
-                         egress_dir, batch_id)
-    back = read_log(metrics.sparkSession, folder)
+    write_batch(egress_messages(metrics, int(batch_id)), egress_dir, batch_id)
+    back = read_batch(metrics.sparkSession, egress_dir, batch_id)
     return back.select("data_type", F.col("key").cast("string").alias("message_key"),
                        F.col("value").cast("string").alias("value"))
 

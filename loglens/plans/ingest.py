@@ -8,9 +8,9 @@ from loglens.config import SPOOL_DIR
 from loglens.operators.metrics import metric_suite
 from loglens.operators.requests import (content_length_headers, decode_requests as decode, encode_requests,
                                         extract_requests as extract, fill_defaults, malformed_messages)
-from loglens.operators.wire import encode_metrics
+from loglens.operators.wire import egress_messages
 from loglens.session import run_dir, shared_dir, use_utc
-from loglens.sources.logs import as_ingress, read_log, write_batch
+from loglens.sources.logs import as_ingress, read_batch, write_batch
 from loglens.sources.spool import spool_messages
 from loglens.sources.tables import read_rules, read_table
 
@@ -46,7 +46,7 @@ def capture_requests_to(raw: DataFrame, ingress_dir: str, batch_id: str = "0") -
     """
     messages = encode_requests(extract(raw), keep=("request_id", "timestamp"))
     write_batch(as_ingress(messages), ingress_dir, batch_id)
-    written = read_log(raw.sparkSession, f"{ingress_dir.rstrip('/')}/batch={batch_id}")
+    written = read_batch(raw.sparkSession, ingress_dir, batch_id)
     return written.select("request_id", "timestamp", F.col("value").cast("string").alias("value"))
 
 
@@ -84,9 +84,7 @@ def request_metrics_to(messages: DataFrame, rules, egress_dir: str, batch_id: st
     # Computed once: the same rows are published and returned.
     shared_dir(messages.sparkSession)
     metrics = metric_suite(requests, rules).checkpoint()
-    write_batch(encode_metrics(metrics).withColumn("key", F.col("message_key").cast("binary"))
-                                       .withColumn("value", F.col("value").cast("binary")),
-                egress_dir, batch_id)
+    write_batch(egress_messages(metrics, int(batch_id)), egress_dir, batch_id)
     return metrics
 
 

@@ -9,6 +9,8 @@ never duplicates messages.  Nothing is ever deleted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 MESSAGE_SCHEMA = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
@@ -57,24 +59,46 @@ def empty_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_batch(messages: DataFrame, log_dir: str, batch_id: int | str) -> str:
-    """Append one batch of messages to a log folder, once.
+    """Add one batch of messages to a log folder, once.
 
     Returns the batch folder.  If that batch is already committed, nothing
-    is written.
+    is written.  The messages go to a hidden folder first, which gets the
+    batch's name when it is complete; so a write that stops halfway leaves
+    nothing that readers see, and a retry starts afresh.  A batch folder
+    without a commit mark is set aside, not deleted.
     """
     spark = messages.sparkSession
-    folder = f"{log_dir.rstrip('/')}/batch={batch_id}"
-    if not _committed(spark, folder):
-        messages.write.mode("append").parquet(folder)
+    log_dir = log_dir.rstrip("/")
+    folder = f"{log_dir}/batch={batch_id}"
+    if _committed(spark, folder):
+        return folder
+    draft = f"{log_dir}/_draft-{uuid.uuid4().hex}"
+    messages.write.parquet(draft)
+    target, fs = _hadoop_path(spark, folder)
+    if fs.exists(target):
+        _rename(spark, folder, f"{log_dir}/_uncommitted-{uuid.uuid4().hex}")
+    _rename(spark, draft, folder)
     return folder
 
 
-def read_log(spark: SparkSession, log_dir: str, streaming: bool = False, schema: str | None = None) -> DataFrame:
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    source, fs = _hadoop_path(spark, old)
+    if not fs.rename(source, _hadoop_path(spark, new)[0]):
+        raise OSError(f"cannot rename {old} to {new}")
+
+
+def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """All committed batches of a log folder (``batch`` is a column)."""
-    reader = spark.readStream if streaming else spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(log_dir)
+    pattern, fs = _hadoop_path(spark, f"{log_dir.rstrip('/')}/batch=*/_SUCCESS")
+    committed = [status.getPath().getParent().toString() for status in fs.globStatus(pattern) or []]
+    if not committed:
+        raise FileNotFoundError(f"no committed batch in {log_dir}")
+    return spark.read.option("basePath", log_dir).parquet(*committed)
+
+
+def read_batch(spark: SparkSession, log_dir: str, batch_id: int | str) -> DataFrame:
+    """The messages of one committed batch."""
+    return spark.read.parquet(f"{log_dir.rstrip('/')}/batch={batch_id}")
 
 
 def as_ingress(messages: DataFrame) -> DataFrame:

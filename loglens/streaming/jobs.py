@@ -24,15 +24,16 @@ from loglens.operators import snapshot as snap
 from loglens.operators.metrics import grain_table
 from loglens.operators.requests import decode_requests, fill_defaults
 from loglens.operators.wire import decode_metrics, egress_messages, known_metrics
-from loglens.sources.logs import MESSAGE_SCHEMA, empty_files, has_batches, is_committed, read_log, write_batch
+from loglens.sources.logs import MESSAGE_SCHEMA, empty_files, has_batches, is_committed, read_batch, read_log, write_batch
 from loglens.sources.spool import direct_children, BINARY_FILE_SCHEMA
 
 # Lateness the windowed statistics tolerate before a window is closed.
 DEFAULT_DELAY = "5 seconds"
 
-# File sources ignore files older than this relative to the newest one seen;
-# spool files keep their request time, so the bound must exceed any backlog.
-MAX_FILE_AGE = "3650d"
+# File sources ignore files older than this relative to the newest one seen.
+# Spool files keep their request time, however old, so none may be ignored:
+# this is longer than file times can differ.
+MAX_FILE_AGE = "1000000d"
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -238,7 +239,7 @@ def relay_spool(spark: SparkSession, spool_dir: str, ingress_dir: str, checkpoin
                 sent = read_log(session, record_dir).where(F.col("batch") < batch_id).select("path")
                 found = found.join(sent, "path", "left_anti")
             write_batch(found, record_dir, batch_id)
-        empties = session.read.parquet(f"{record_dir}/batch={batch_id}").select(
+        empties = read_batch(session, record_dir, batch_id).select(
             "path", F.lit(None).cast("binary").alias("key"), F.lit(b"").cast("binary").alias("value"))
         out = batch.unionByName(empties).withColumn("timestamp", F.current_timestamp())
         write_batch(out, ingress_dir, batch_id)
