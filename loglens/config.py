@@ -26,10 +26,6 @@ TAG_PATTERN = r"^(.*)-([a-z]+)-window-([^-]+)$"
 # Where the web server drops one JSON file per request.
 SPOOL_DIR = "/srv/reqlog/spool"
 
-# Upper bound on the size of the browser rule table that is compiled into one
-# expression; a larger table is refused rather than silently truncated.
-MAX_BROWSER_RULES = 2000
-
 _UNITS = {"s": 1, "m": 60, "h": 3600, "d": 86400}
 
 

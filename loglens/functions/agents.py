@@ -3,7 +3,7 @@
 A rule is (priority, pattern, family): the pattern is a case-sensitive
 regular expression matched anywhere in the agent text, and the rule with the
 smallest priority that matches decides the family.  The rule table is
-configuration, not data: it is read once, checked against a size bound, and
+configuration, not data: it is read once and
 compiled into a single CASE expression, so classification runs inside
 whole-stage code generation with no join and no Python.
 """
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from loglens.config import MAX_BROWSER_RULES, NOT_DEFINED
+from loglens.config import NOT_DEFINED
 
 # Family reported when no rule matches.
 OTHER = "Other"
@@ -22,16 +22,9 @@ OTHER = "Other"
 Rule = tuple[int, str, str]
 
 
-def load_rules(rules: DataFrame, max_rules: int = MAX_BROWSER_RULES) -> list[Rule]:
-    """Read a (priority, pattern, family) table in priority order.
-
-    At most ``max_rules`` rows are fetched; a longer table raises instead of
-    being cut, since a missing rule would change families silently.
-    """
-    rows = (rules.select("priority", "pattern", "family")
-                 .orderBy("priority").limit(max_rules + 1).collect())
-    if len(rows) > max_rules:
-        raise ValueError(f"browser rule table has more than {max_rules} rows")
+def load_rules(rules: DataFrame) -> list[Rule]:
+    """Read a whole (priority, pattern, family) table in priority order."""
+    rows = rules.select("priority", "pattern", "family").orderBy("priority").collect()
     return [(r["priority"], r["pattern"], r["family"]) for r in rows]
 
 

@@ -4,7 +4,9 @@ Spark's JSON reader stops after the first value, so ``{"a":1} junk`` would
 parse.  Wrapping the text as ``[<text>,{}]`` and asking for an array of
 objects makes the reader check what follows the object: a valid document
 gives an array of exactly two objects, while trailing garbage, a torn text,
-a scalar or an array gives null or a different length.
+a scalar or an array gives null or a different length.  A text that closes
+that array itself, such as ``{"a":1},{}] junk``, is caught by a second parse
+as a member of an object; only texts that hold ``}]`` need it.
 """
 
 from __future__ import annotations
@@ -39,6 +41,12 @@ def _first_of_pair(arr: Column, element_type: str) -> Column:
         lambda acc: F.when(acc["n"] == 2, acc["first"]))
 
 
+def _closes_early(text: Column) -> Column:
+    """True for a text that would end the wrapping array before its own end."""
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"w":1}')), "w int", STRICT)["w"]
+    return text.rlike(r"\}\s*\]") & F.coalesce(member != 1, F.lit(True))
+
+
 def parse_object(text: Column, schema: str) -> Column:
     """The members of a text that is exactly one JSON object, as a struct.
 
@@ -46,7 +54,8 @@ def parse_object(text: Column, schema: str) -> Column:
     JSON object (white space around it is allowed).  A member of the wrong
     JSON type gives a null field without affecting the others.
     """
-    return _first_of_pair(F.from_json(_wrapped(text), f"array<struct<{schema}>>", STRICT), f"struct<{schema}>")
+    parsed = _first_of_pair(F.from_json(_wrapped(text), f"array<struct<{schema}>>", STRICT), f"struct<{schema}>")
+    return F.when(~_closes_early(text), parsed)
 
 
 def object_members(text: Column) -> Column:
@@ -55,7 +64,8 @@ def object_members(text: Column) -> Column:
     A string member gives its content and any other value its JSON text.
     Null unless the whole text is one JSON object.
     """
-    return _first_of_pair(F.from_json(_wrapped(text), "array<map<string,string>>", STRICT), "map<string,string>")
+    parsed = _first_of_pair(F.from_json(_wrapped(text), "array<map<string,string>>", STRICT), "map<string,string>")
+    return F.when(~_closes_early(text), parsed)
 
 
 def member_is_string(text: Column, member: str) -> Column:

@@ -92,7 +92,9 @@ def decode_metrics(log: DataFrame, dims: Sequence[str] = COUNTED_FIELDS) -> Data
     both = F.struct(parse_object(text, members).alias("m"), text.alias("text"))
     # Keep tagged objects inside the generator: there is no Filter node for
     # the optimizer to push below the parse, so each message is parsed once.
-    tagged = F.filter(F.array(both), lambda s: F.coalesce(s["m"]["data_type"].rlike(TAG_PATTERN), F.lit(False)))
+    tagged = F.filter(F.array(both), lambda s: F.coalesce(
+        s["m"]["data_type"].rlike(TAG_PATTERN)
+        & (~s["m"]["data_type"].rlike(r'["\[{]') | member_is_string(s["text"], "data_type")), F.lit(False)))
     parsed = log.select("partition", "offset", F.inline(tagged))
     field, stat, horizon = (F.regexp_extract(F.col("m.data_type"), TAG_PATTERN, i) for i in (1, 2, 3))
     # The key member is named by the field: the usual fields come from the
