@@ -123,57 +123,94 @@ def _look(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     return near.select("a", "b", "sketch_a", "sketch_b").mapInArrow(look, f"a {kind}, b {kind}")
 
 
-def _look_across(members: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Like ``_look`` for the texts of each bucket that belong to different groups so far.
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of some ids; a small table of id groups thins them out before the join."""
+    group = F.pmod(F.xxhash64("id"), F.lit(ID_GROUPS)).alias("group")
+    picked = texts.withColumn("group", group).join(F.broadcast(ids.select(group).distinct()), "group", "left_semi").drop("group")
+    return saved(picked.join(ids, "id", "left_semi"), "candidate-texts")
+
+
+def alike(keys: np.ndarray, sizes: np.ndarray, x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sets x[i], y[i] are at least ``percent`` per cent alike; ``keys`` and ``sizes`` as in ``shingle_sets``."""
+    starts = np.cumsum(sizes) - sizes
+    out = np.zeros(len(x), bool)
+    ends = np.cumsum(sizes[x] + sizes[y])
+    i = 0
+    while i < len(x):  # pairs whose sets have about two million shingles together
+        j = min(max(i + 1, int(np.searchsorted(ends, ends[i] + (1 << 21)))), i + (1 << 16))
+        sides = []
+        for side in (x[i:j], y[i:j]):
+            size = sizes[side]
+            at = np.repeat(starts[side] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            sides.append(np.repeat(np.arange(j - i, dtype=np.uint64), size) << _ROW | keys[at] & np.uint64(2**48 - 1))
+        shared = np.bincount((np.intersect1d(*sides, assume_unique=True) >> _ROW).astype(np.int64), minlength=j - i)
+        out[i:j] = 100 * shared >= percent * (sizes[x[i:j]] + sizes[y[i:j]] - shared)
+        i = j
+    return out
+
+
+def _links_across(members: DataFrame, signed: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The links (a, b) between texts of a bucket that belong to different groups so far.
 
     ``members`` has columns bucket, id and part.  A large bucket is cut into
-    blocks and each pair of blocks is a task's unit of work, so neither a task's
-    memory nor its output grows with all pairs of a bucket.
+    blocks and each pair of blocks is a task's unit of work, which holds the
+    texts and gives out only links that hold.  So neither a task's memory nor
+    its output grows with all pairs of a bucket.  A pair is compared on its full
+    sets in the first band that it shares.
     """
     kind = members.schema["id"].dataType.simpleString()
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    rows = members.join(sizes, "bucket").join(signed.select("id", "n_shingles", "sketch"), "id")
+    rows = members.join(sizes, "bucket").join(signed.select("id", "n_shingles", "bands", "sketch"), "id")
+    rows = rows.join(_texts_of(members.select("id").distinct(), texts), "id")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("unit"), "id", F.xxhash64("part").alias("part"),
-                       "n_shingles", "sketch", (F.col("block") == F.col("other")).alias("home"), F.when(F.col("blocks") > 1, F.col("block")).otherwise(-1).alias("block"))
+    rows = rows.select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("unit"), "id", "bucket", F.xxhash64("part").alias("part"),
+                       "n_shingles", "bands", "sketch", "text", (F.col("block") == F.col("other")).alias("home"), "block")
 
     def compare(batches):
         held = None
         for batch in batches:
-            table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])]).combine_chunks()
+            table = pa.Table.from_batches([batch])
+            table = table if held is None else pa.concat_tables([held, table])
             units = table["unit"].to_numpy()
-            begins = np.flatnonzero(np.concatenate([[True], units[1:] != units[:-1]])) if len(units) else np.zeros(1, np.int64)
+            begins = np.flatnonzero(np.concatenate([[True], units[1:] != units[:-1]]))
             held = table.slice(int(begins[-1]))
-            yield from pairs_of(table.slice(0, int(begins[-1])), begins)
-        if held is not None and held.num_rows:
-            yield from pairs_of(held, np.array([0, held.num_rows]))
+            yield from links_of(table.slice(0, int(begins[-1])), begins)
+        if held is not None:
+            yield from links_of(held, np.array([0, held.num_rows]))
 
-    def pairs_of(table, begins):
+    def links_of(table, begins):
         """``begins``: where the units start, and the end of the last."""
         if not table.num_rows:
             return
-        part, size, block, home = (table[c].to_numpy(zero_copy_only=False) for c in ("part", "n_shingles", "block", "home"))
+        part, size, block, home, bucket = (table[c].to_numpy() for c in ("part", "n_shingles", "block", "home", "bucket"))
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
-        left, right = [], []
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for begin, end in zip(begins[:-1], begins[1:]):
             step = max(1, (1 << 15) // (end - begin))
-            inner = home[begin:end].all()
+            whole = home[begin:end].all()
             for i in range(begin, end, step):
                 j = min(i + step, end)
                 fits = (part[i:j, None] != part[begin:end]) & (100 * np.minimum(size[i:j, None], size[begin:end]) >= percent * np.maximum(size[i:j, None], size[begin:end]))
                 fits &= np.arange(i, j)[:, None] < np.arange(begin, end)
-                if not inner:
+                if not whole:
                     fits &= block[i:j, None] != block[begin:end]
-                a, b = np.nonzero(fits)
-                for k in range(0, len(a), 1 << 15):
-                    x, y = a[k : k + (1 << 15)] + i, b[k : k + (1 << 15)] + begin
-                    near = (sketch[x] == sketch[y]).mean(axis=1) >= percent / 100 - SLACK
-                    left.append(x[near])
-                    right.append(y[near])
-        if left:
-            yield pa.RecordBatch.from_arrays([table["id"].take(pa.array(np.concatenate(side))).combine_chunks() for side in (left, right)], ["a", "b"])
+                x, y = (k + start for k, start in zip(np.nonzero(fits), (i, begin)))
+                near = (sketch[x] == sketch[y]).mean(axis=1) >= percent / 100 - SLACK
+                x, y = x[near], y[near]
+                new = bands[x, (bands[x] == bands[y]).argmax(axis=1)] == bucket[x]
+                left.append(x[new])
+                right.append(y[new])
+        x, y = np.concatenate(left), np.concatenate(right)
+        used, row = np.unique(np.concatenate([x, y]), return_inverse=True)
+        if not len(used):
+            return
+        keys, sizes = shingle_sets(table["text"].take(pa.array(used)).combine_chunks(), shingle)
+        true = alike(keys, sizes, row[: len(x)], row[len(x) :], percent)
+        ids = table["id"].combine_chunks()
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(side[true])) for side in (x, y)], ["a", "b"])
 
-    return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, f"a {kind}, b {kind}").distinct()
+    return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def _confirm(near: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -183,14 +220,11 @@ def _confirm(near: DataFrame, texts: DataFrame, shingle: int, percent: int) -> D
     def confirm(batches):
         for batch in batches:
             for part in chunks([batch], "text_a", 2 << 20):
-                (a, size_a), (b, size_b) = (shingle_sets(part.column(c), shingle) for c in ("text_a", "text_b"))
-                shared = np.bincount((np.intersect1d(a, b, assume_unique=True) >> _ROW).astype(np.int64), minlength=part.num_rows)
-                yield part.filter(pa.array(100 * shared >= percent * (size_a + size_b - shared))).select(["a", "b"])
+                n = part.num_rows
+                keys, sizes = shingle_sets(pa.concat_arrays([part.column("text_a"), part.column("text_b")]), shingle)
+                yield part.filter(pa.array(alike(keys, sizes, np.arange(n), np.arange(n, 2 * n), percent))).select(["a", "b"])
 
-    wanted = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
-    group = F.pmod(F.xxhash64("id"), F.lit(ID_GROUPS)).alias("group")
-    picked = texts.withColumn("group", group).join(F.broadcast(wanted.select(group).distinct()), "group", "left_semi").drop("group")
-    texts = saved(picked.join(wanted, "id", "left_semi"), "candidate-texts")
+    texts = _texts_of(near.select(F.col("a").alias("id")).union(near.select("b")).distinct(), texts)
     a, b = (texts.select(F.col("id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
     return near.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, f"a {kind}, b {kind}")
 
@@ -241,10 +275,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
 
     placed = shared.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("part"))
     mixed = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("bucket")
-    across = _look_across(placed.join(mixed, "bucket", "left_semi").distinct(), signed, percent)
-    tested = spokes.select("a", "b").union(spokes.select("b", "a"))
-    across = saved(across.join(tested, ["a", "b"], "left_anti"), "near-others")
-    more = saved(_confirm(across, texts, shingle, percent), "other-links")
+    across = saved(placed.join(mixed, "bucket", "left_semi").distinct(), "mixed-buckets")
+    more = saved(_links_across(across, signed, texts, shingle, percent), "other-links")
     if more.limit(1).count():
         groups = connected_components(links.union(more))
 
