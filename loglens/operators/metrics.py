@@ -226,28 +226,24 @@ def _frequent_items(column: str, capacity: int):
     return summarise
 
 
-def heavy_hitters(requests: DataFrame, column: str = "sourceIp", support: float = 0.001,
-                  max_broadcast: int = 200_000) -> DataFrame:
+def heavy_hitters(requests: DataFrame, column: str = "sourceIp", support: float = 0.001) -> DataFrame:
     """Values that hold at least ``support`` of all rows, with exact counts.
 
     Pass one keeps, per partition, a frequent-items summary of at most
-    2/``support`` counters, so memory does not grow with the number of
-    distinct values; a value with a global share of at least ``support``
-    has at least that share in some partition and so survives there.  The
-    summaries (and the partition row counts) are small and checkpointed.
-    Pass two counts the surviving candidates exactly.  The candidate set is
-    broadcast only when its measured size is at most ``max_broadcast``;
-    otherwise it is joined with a shuffle.
+    2/``support`` counters.  Together the summaries miss less than half of
+    ``support`` of a value's rows, so a value stays a candidate while its summed
+    weight reaches that half.  As all weights add up to no more than the
+    number of rows, at most 2/``support`` candidates remain, whatever the
+    size of the input; they are broadcast.  Pass two counts them exactly.
     """
     capacity = int(math.ceil(2 / support))
     values = requests.select(F.col(column).cast("string").alias(column))
     summaries = values.mapInPandas(_frequent_items(column, capacity),
                                    f"{column} string, weight long, is_total boolean").checkpoint()
     total = summaries.where(F.col("is_total")).select(F.sum("weight")).scalar()
-    candidates = summaries.where(~F.col("is_total")).select(column).distinct()
-    if candidates.count() <= max_broadcast:
-        candidates = F.broadcast(candidates)
-    hits = values.join(candidates, column, "left_semi")
+    weights = summaries.where(~F.col("is_total")).groupBy(column).agg(F.sum("weight").alias("weight"))
+    candidates = weights.where(F.col("weight") >= F.lit(support / 2) * total).select(column)
+    hits = values.join(F.broadcast(candidates), column, "left_semi")
     counts = hits.groupBy(column).agg(F.count(F.lit(1)).alias("count_est"))
     return (counts.where(F.col("count_est") >= F.lit(support) * total)
                   .select(column, "count_est", (F.col("count_est") / total).alias("share")))

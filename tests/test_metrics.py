@@ -104,3 +104,9 @@ def test_heavy_hitters_match_exact_counts(spark):
     assert set(got) == {a for a, c in truth.items() if c >= 0.001 * n}
     for a, (c, share) in got.items():
         assert c == truth[a] and abs(share - c / n) < 1e-12
+
+
+def test_heavy_hitters_spread_thinly_over_many_partitions(spark):
+    df = spark.range(40_000).selectExpr("if(id % 50 = 0, 'often', cast(id as string)) as sourceIp").repartition(40)
+    rows = [tuple(r) for r in heavy_hitters(df, "sourceIp", 0.01).collect()]
+    assert rows == [("often", 800, 0.02)]
