@@ -2,9 +2,13 @@
 
     python -m loglens list
     python -m loglens run metric_suite /data/weblog /data/out/metrics
+    python -m loglens stream /data/weblog /data/ingress /data/egress /data/checkpoints/metrics
 
 ``run`` reads the tables of the folder, runs the job and writes its result
 as Parquet to a new folder (metric tables are partitioned by horizon).
+``stream`` keeps the statistics of a growing message log current and publishes
+them as a metric log, or to a Kafka topic.  Started again with the same
+checkpoint, it goes on where it stopped.
 """
 
 from __future__ import annotations
@@ -15,6 +19,9 @@ import inspect
 from pyspark.sql import SparkSession
 
 from loglens.plans import dashboard, ingest, requests
+from loglens.session import use_utc
+from loglens.sources.tables import read_rules
+from loglens.streaming import jobs as streaming
 
 MODULES = (requests, ingest, dashboard)
 
@@ -32,8 +39,22 @@ def named_jobs() -> dict:
     return jobs
 
 
+def stream_metrics(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the streaming statistics until they are stopped or, with ``--once``, up to the log's end."""
+    use_utc(spark)
+    streaming.use_rocksdb_state(spark)
+    transport = "kafka" if args.servers else "files"
+    messages = streaming.read_request_stream(spark, args.servers or args.ingress, transport, topic=args.ingress)
+    stats = streaming.streaming_suite(streaming.prepared_stream(messages, read_rules(spark, args.tables)), delay=args.delay)
+    if args.servers:
+        query = streaming.start_metric_topic(stats, args.servers, args.egress, args.checkpoint, args.once)
+    else:
+        query = streaming.start_metric_log(stats, args.egress, args.checkpoint, args.once)
+    query.awaitTermination()
+
+
 def main(argv=None) -> None:
-    """List the jobs, or run one and write its result."""
+    """List the jobs, run one and write its result, or start the streaming statistics."""
     parser = argparse.ArgumentParser(prog="loglens", description="HTTP request-log statistics on Spark")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the named jobs")
@@ -41,12 +62,23 @@ def main(argv=None) -> None:
     run.add_argument("job")
     run.add_argument("tables", help="folder holding <table>.parquet files")
     run.add_argument("out", help="new folder for the result")
+    stream = sub.add_parser("stream", help="publish the statistics of a message log as it grows")
+    stream.add_argument("tables", help="folder holding browser_rules.parquet")
+    stream.add_argument("ingress", help="message log folder to read, or topic with --servers")
+    stream.add_argument("egress", help="metric log folder to write, or topic with --servers")
+    stream.add_argument("checkpoint", help="folder that keeps the job's progress, shared by the cluster")
+    stream.add_argument("--servers", help="Kafka brokers; needs Spark's Kafka connector")
+    stream.add_argument("--delay", default=streaming.DEFAULT_DELAY, help="how late a request may come and still count in its window")
+    stream.add_argument("--once", action="store_true", help="stop at the end of the log")
     args = parser.parse_args(argv)
     jobs = named_jobs()
     if args.command == "list":
         for name, fn in sorted(jobs.items()):
             print(f"{name:32s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
+    if args.command == "stream":
+        stream_metrics(SparkSession.builder.appName("loglens-stream").getOrCreate(), args)
+        return
     spark = SparkSession.builder.appName(f"loglens-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables)
     writer = result.write.mode("errorifexists")

@@ -23,7 +23,8 @@ from loglens.functions.agents import Rule, browser_family
 from loglens.operators import snapshot as snap
 from loglens.operators.metrics import grain_table
 from loglens.operators.requests import decode_requests, fill_defaults
-from loglens.operators.wire import decode_metrics, egress_messages, known_metrics
+from loglens.operators.wire import decode_metrics, egress_messages, encode_metrics, known_metrics
+from loglens.sources.kafka import topic_writer
 from loglens.sources.logs import MESSAGE_SCHEMA, empty_files, has_batches, is_committed, read_batch, read_log, write_batch
 from loglens.sources.spool import direct_children, BINARY_FILE_SCHEMA
 
@@ -67,11 +68,17 @@ def with_lateness(df: DataFrame, time_col: str = "timestamp", delay: str = DEFAU
     return df.withWatermark(time_col, delay)
 
 
-def read_message_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A message log folder read as a stream from its earliest message."""
+def read_message_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None,
+                        file_name: str | None = None) -> DataFrame:
+    """A message log folder read as a stream from its earliest message.
+
+    ``file_name`` (a glob pattern) picks the log's files in a folder that holds others too.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_name:
+        reader = reader.option("pathGlobFilter", file_name)
     return reader.option("recursiveFileLookup", "true").parquet(log_dir)
 
 
@@ -193,6 +200,20 @@ def start_metric_log(stats: DataFrame, egress_dir: str, checkpoint: str, availab
     return writer.start()
 
 
+def start_metric_topic(stats: DataFrame, servers: str, topic: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Publish a statistics stream as keyed JSON messages to a Kafka topic.
+
+    The topic gives each message its partition and offset.  After a failure
+    Kafka may receive a batch again; as messages carry totals, readers that
+    keep the newest value of each key see no difference.
+    """
+    messages = encode_metrics(stats).select(F.col("message_key").alias("key"), "value")
+    writer = topic_writer(messages, servers, topic, checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def read_metric_stream_result(spark: SparkSession, egress_dir: str) -> DataFrame:
     """The current metric rows of an egress folder: the changelog compacted."""
     known = known_metrics(decode_metrics(read_log(spark, egress_dir)))

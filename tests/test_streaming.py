@@ -170,6 +170,22 @@ def test_in_order_stream_compacts_to_the_batch_suite(spark, data_root, tmp_path)
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
 
 
+def test_command_streams_a_disordered_backlog_completely(spark, data_root, tmp_path):
+    from loglens.__main__ import main
+    from loglens.sources.tables import read_rules
+    log, folder = _ingress(spark, data_root, tmp_path)
+    egress, key = str(tmp_path / "egress"), "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    try:
+        main(["stream", f"{data_root}/sf0.001", folder, egress, str(tmp_path / "cp"), "--once"])
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+    streamed = jobs.read_metric_stream_result(spark, egress)
+    batch = metric_suite(fill_defaults(jobs.decode_requests(log, keep=())), read_rules(spark, f"{data_root}/sf0.001"))
+    batch = batch.where("horizon = 'running' or window_start is not null")  # a stream opens no window for a row without a time
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
 def test_batch_spool_read_includes_empty_files(spark, tmp_path):
     from loglens.sources.spool import read_spool
     spool = tmp_path / "spool"
