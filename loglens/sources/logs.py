@@ -53,9 +53,10 @@ def empty_file_status(spark: SparkSession, folder: str) -> list[tuple[str, int]]
             for st in fs.listStatus(path) if st.isFile() and st.getLen() == 0]
 
 
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the zero-length files directly in ``folder``."""
-    return [p for p, _ in empty_file_status(spark, folder)]
+def existing_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Those of some paths that are still there."""
+    located = [(p, *_hadoop_path(spark, p)) for p in paths]
+    return [p for p, path, fs in located if fs.exists(path)]
 
 
 def write_batch(messages: DataFrame, log_dir: str, batch_id: int | str) -> str:

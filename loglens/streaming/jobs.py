@@ -13,6 +13,7 @@ the current one (see ``latest_totals``).
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -25,8 +26,9 @@ from loglens.operators.metrics import grain_table
 from loglens.operators.requests import decode_requests, fill_defaults
 from loglens.operators.wire import decode_metrics, egress_messages, encode_metrics, known_metrics
 from loglens.sources.kafka import topic_writer
-from loglens.sources.logs import MESSAGE_SCHEMA, empty_files, has_batches, is_committed, read_batch, read_log, write_batch
-from loglens.sources.spool import direct_children, BINARY_FILE_SCHEMA
+from loglens.sources.logs import (MESSAGE_SCHEMA, empty_file_status, existing_files, has_batches, is_committed,
+                                  read_batch, read_log, write_batch)
+from loglens.sources.spool import BINARY_FILE_SCHEMA, direct_children
 
 # Lateness the windowed statistics tolerate before a window is closed.
 DEFAULT_DELAY = "5 seconds"
@@ -231,7 +233,8 @@ def latest_totals(spark: SparkSession, out_dir: str,
 
 
 def relay_spool(spark: SparkSession, spool_dir: str, ingress_dir: str, checkpoint: str,
-                available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                available_now: bool = True, max_files_per_trigger: int | None = None,
+                empty_after: float = 60) -> StreamingQuery:
     """Forward every file directly in the spool folder as one ingress message.
 
     The content goes unchanged into ``value``; the record time is the time
@@ -239,37 +242,62 @@ def relay_spool(spark: SparkSession, spool_dir: str, ingress_dir: str, checkpoin
     stop the job resumes without resending or skipping a file.  Files are
     never deleted by the job.
 
-    Spark's file scan yields no row for a zero-length file, so each batch
-    also lists the empty files of the folder and sends those not sent
-    before.  The empty files of a batch are recorded under the checkpoint
-    before the batch is written, and a replayed batch reuses its record, so
-    they too are sent exactly once.
+    A file found empty may still be waiting for its content.  It is sent when
+    it has some, or as an empty message once it has not changed for
+    ``empty_after`` seconds.  Such files are recorded under the checkpoint
+    before a batch is written, and a replayed batch reuses its record, so they
+    too are sent exactly once.  A clock source makes every run look at them,
+    also when no other file has arrived.
+
+    File names must not hold wildcard characters (``*?[]{}``): Spark's file
+    stream takes such a name for a pattern and may read other files twice.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = direct_children(reader.load(f"{spool_dir.rstrip('/')}/*"), spool_dir)
-    messages = files.select("path", F.lit(None).cast("binary").alias("key"), F.col("content").alias("value"))
+    files = direct_children(reader.load(f"{spool_dir.rstrip('/')}/*"), spool_dir).select("path", "content")
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().where("value < 0")
+    files = files.unionByName(clock.select(F.lit("").alias("path"), F.lit(b"").alias("content")))
     record_dir = f"{checkpoint.rstrip('/')}/empty-files"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        if is_committed(session, ingress_dir, batch_id):
+            return
         if not is_committed(session, record_dir, batch_id):
-            found = session.createDataFrame([(p,) for p in empty_files(session, spool_dir)], "path string")
-            if has_batches(session, record_dir):
-                sent = read_log(session, record_dir).where(F.col("batch") < batch_id).select("path")
-                found = found.join(sent, "path", "left_anti")
-            write_batch(found, record_dir, batch_id)
-        empties = read_batch(session, record_dir, batch_id).select(
-            "path", F.lit(None).cast("binary").alias("key"), F.lit(b"").cast("binary").alias("value"))
-        out = batch.unionByName(empties).withColumn("timestamp", F.current_timestamp())
-        write_batch(out, ingress_dir, batch_id)
-
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer
+            found = _waiting_files(session, spool_dir, record_dir, empty_after)
+            if not found.isEmpty():
+                write_batch(found, record_dir, batch_id)
+        if has_batches(session, record_dir):
+            batch = batch.join(read_log(session, record_dir).select("path").distinct(), "path", "left_anti")
+        if is_committed(session, record_dir, batch_id):
+            due = read_batch(session, record_dir, batch_id).where("due")
+            batch = batch.unionByName(due.where("not filled").select("path", F.lit(b"").alias("content")))
+            filled = existing_files(session, [r["path"] for r in due.where("filled").collect()])
+            if filled:
+                batch = batch.unionByName(session.read.format("binaryFile").load(filled).select("path", "content"))
+        if not batch.isEmpty():
+            write_batch(batch.select("path", F.lit(None).cast("binary").alias("key"), F.col("content").alias("value"),
+                                     F.current_timestamp().alias("timestamp")), ingress_dir, batch_id)
+
+    writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def _waiting_files(spark: SparkSession, spool_dir: str, record_dir: str, empty_after: float) -> DataFrame:
+    """Files found empty, now or before, whose state is new: path, ``filled`` (has content by now), ``due`` (to be sent)."""
+    latest = int((time.time() - empty_after) * 1000)
+    empty = spark.createDataFrame(empty_file_status(spark, spool_dir), "path string, millis long")
+    if not has_batches(spark, record_dir):
+        return empty.select("path", F.lit(False).alias("filled"), (F.col("millis") <= latest).alias("due"))
+    known = read_log(spark, record_dir).groupBy("path").agg(F.max("due").alias("sent"))
+    filled = F.col("millis").isNull()
+    found = empty.join(known, "path", "full_outer").where("sent is null or not sent")
+    found = found.select("path", filled.alias("filled"), (filled | (F.col("millis") <= latest)).alias("due"), "sent")
+    return found.where("due or sent is null").drop("sent")
+
+
 def dashboard_state(log: DataFrame, order: str = "window") -> DataFrame:
     """Streaming compaction of a metric log into dashboard state."""
     return snap.dashboard_state(known_metrics(decode_metrics(log)), order)

@@ -125,14 +125,33 @@ def test_relay_forwards_each_direct_file_once(spark, tmp_path):
     (spool / "archive" / "old").write_bytes(b"{}")
     (spool / "archive" / "empty").write_bytes(b"")
     ingress, cp = str(tmp_path / "ingress"), str(tmp_path / "cp")
-    jobs.relay_spool(spark, str(spool), ingress, cp, max_files_per_trigger=2).awaitTermination()
+    jobs.relay_spool(spark, str(spool), ingress, cp, max_files_per_trigger=2, empty_after=0).awaitTermination()
     for name, body in list(docs.items())[3:6] + [list(docs.items())[7]]:
         (spool / name).write_bytes(body)
-    jobs.relay_spool(spark, str(spool), ingress, cp, max_files_per_trigger=2).awaitTermination()
+    jobs.relay_spool(spark, str(spool), ingress, cp, max_files_per_trigger=2, empty_after=0).awaitTermination()
     sent = [(os.path.basename(r["path"]), bytes(r["value"])) for r in spark.read.parquet(ingress).collect()]
     assert sorted(sent) == sorted(docs.items())
 
 
+def test_relay_waits_for_the_content_of_empty_files(spark, tmp_path):
+    spool, ingress, cp = tmp_path / "spool", str(tmp_path / "ingress"), str(tmp_path / "cp")
+    spool.mkdir()
+    for name, body in {"old": b"{}", "late": b"", "gone": b"", "empty": b""}.items():
+        (spool / name).write_bytes(body)
+    os.utime(spool / "old", (1e9, 1e9))
+    os.utime(spool / "empty", (1e9, 1e9))
+
+    def sent():
+        jobs.relay_spool(spark, str(spool), ingress, cp).awaitTermination()
+        return sorted((os.path.basename(r["path"]), bytes(r["value"])) for r in spark.read.parquet(ingress).collect())
+
+    assert sent() == [("empty", b""), ("old", b"{}")]
+    (spool / "late").write_bytes(b"filled")
+    (spool / "gone").unlink()
+    assert sent() == [("empty", b""), ("late", b"filled"), ("old", b"{}")]
+    assert len(sent()) == 3
+
+
 def test_dashboard_feed_matches_the_batch_snapshot(spark, data_root, tmp_path):
     from loglens.operators import snapshot as snap
     from loglens.operators.wire import decode_metrics, known_metrics
