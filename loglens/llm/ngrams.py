@@ -1,10 +1,11 @@
-"""Interpolated modified Kneser-Ney word models, counted by Spark and mapped into memory by workers.
-
-A word pair's key is the first word's 32-bit hash followed by the second's, so
-sorted keys keep the pairs of a first word together.  Spark counts the pairs
-in as many shards as it shuffles to.  Each shard becomes one file of sorted
-hash arrays in the shared folder.  Workers map these files, which costs no
-memory of their own, and look up whole chunks of text at once.
+"""Interpolated modified Kneser-Ney models of word triples, counted by Spark and mapped into memory by workers.
+
+Spark first numbers all words, then counts the triples in as many shards as it
+shuffles to; triples with the same first two words share a shard.  The pairs'
+and words' own counts, of what they follow, come from the triples.  Each shard
+becomes one file of sorted arrays a level in the shared folder.  Workers map
+these files, which costs no memory of their own, and look up whole chunks of
+text at once.
 """
 
 from __future__ import annotations
@@ -22,75 +23,81 @@ from pyspark.sql import functions as F
 
 from loglens.session import run_dir
 
-from .words import Words, chunks, distinct, sums_by_text
+from .words import Words, chunks, distinct, mix, sums_by_text
 
-#: Stand for the place before a text's first word and for its end.
-BEGIN, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
-#: Pairs that a counting task holds before it hands them on.
+#: Stands for the end of a text among the hashes of words.
+END = np.uint64(0x13198A2E03707344)
+#: Numbers of the places before a text's first word and of words that the training texts don't hold; others count from 1.
+START, UNKNOWN = np.uint32(0), np.uint32(2**32 - 1)
+#: Tokens that a counting task holds before it hands their counts on.
 HELD = 1 << 22
 HALF = np.uint64(32)
-BLOCKS = "shard int, kind int, keys binary, counts binary"
-WORDS, PAIRS, FOLLOWERS, TOTALS = range(4)
-
-_opened: dict[str, tuple] = {}
+WORD_BLOCKS = "shard int, keys binary, counts binary"
+BLOCKS = "shard int, level int, contexts binary, words binary, counts binary"
+TOTALS, ORDER = 0, 3
 
 
-def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of each text's words and end, of what stands before each, and where each text starts."""
+def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's words and end, and where each text starts."""
     first = words.first + np.arange(len(words.first))
     every = np.empty(first[-1], np.uint64)
     inside = np.ones(len(every), bool)
     inside[first[1:] - 1] = False
     every[~inside] = END
     every[inside] = words.hashes()
-    before = np.empty_like(every)
-    before[1:] = every[:-1]
-    before[first[:-1]] = BEGIN
-    return every, before, first
+    return every, first
 
 
-def pair_keys(before: np.ndarray, every: np.ndarray) -> np.ndarray:
-    return (before >> HALF << HALF) | (every >> HALF)
+def contexts(numbers: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each token, and the two words before it in one number."""
+    before = np.empty(len(numbers), np.uint64)
+    before[1:] = numbers[:-1]
+    before[first[:-1]] = START
+    farther = np.empty_like(before)
+    farther[1:] = before[:-1]
+    farther[first[:-1]] = START
+    return before, farther << HALF | before
 
 
-def tally(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys in order, and the sum of the counts of each (one for each key by default)."""
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((mix(keys) >> HALF) * np.uint64(shards) >> HALF).astype(np.uint16 if shards < 1 << 16 else np.uint32)
+
+
+def tally(keys: list[np.ndarray], counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The different rows of some columns in order, the last column first, and the sum of each one's counts (1 by default)."""
+    order = np.lexsort(keys) if len(keys) > 1 else np.argsort(keys[0], kind="stable")
+    keys = [k[order] for k in keys]
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    begins = np.flatnonzero(fresh)
     if counts is None:
-        keys = np.sort(keys)
+        sums = np.diff(np.append(begins, len(order)))
     else:
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order].astype(np.uint64)
-    begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    sums = np.diff(np.append(begins, len(keys))) if counts is None else np.add.reduceat(counts, begins) if len(keys) else counts
-    return keys[begins], sums.astype(np.uint32)
+        sums = np.add.reduceat(counts[order].astype(np.uint64), begins) if len(begins) else counts
+    return *(k[begins] for k in keys), sums.astype(np.uint32)
 
 
-def shard_edges(shards: int) -> np.ndarray:
-    """The least key of each shard but the first."""
-    return np.array([-(-(i << 64) // shards) for i in range(1, shards)], np.uint64)
+def _packed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def blocks(kind: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Sorted keys and their counts as one row for each shard that gets some."""
-    at = np.concatenate([[0], np.searchsorted(keys, shard_edges(shards)), [len(keys)]])
-    full = np.flatnonzero(np.diff(at)).tolist()
-    return pa.RecordBatch.from_arrays(
-        [pa.array(full, pa.int32()), pa.array([kind] * len(full), pa.int32()),
-         pa.array([keys[at[i] : at[i + 1]].tobytes() for i in full], pa.binary()),
-         pa.array([counts[at[i] : at[i + 1]].tobytes() for i in full], pa.binary())], ["shard", "kind", "keys", "counts"])
+def _unpacked(parts: pa.ChunkedArray, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(p.as_buffer(), np.uint8).reshape(width, -1).T.copy().view(kind)[:, 0] for p in parts if len(p.as_buffer()))])
 
 
-def _joined(table: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
-    rows = table.filter(pc.equal(table["kind"], kind))
-    keys = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x.as_buffer(), np.uint64) for x in rows["keys"])])
-    counts = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(x.as_buffer(), np.uint32) for x in rows["counts"])])
-    return tally(keys, counts)
+def _rows(names: str, shards: list[int], *columns: list) -> pa.RecordBatch:
+    kinds = [pa.int32() if " int" in n else pa.binary() for n in names.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip((shards, *columns), kinds)], [n.split()[0] for n in names.split(", ")])
 
 
-def _totals(shard: int, *numbers: int) -> pa.Table:
-    values = np.array(numbers, np.uint64).tobytes()
-    return pa.table([pa.array([shard], pa.int32()), pa.array([TOTALS], pa.int32()), pa.array([values], pa.binary()), pa.array([b""], pa.binary())],
-                    ["shard", "kind", "keys", "counts"])
+def blocks(level: int, context: np.ndarray, word: np.ndarray, counts: np.ndarray | None, shards: int) -> pa.RecordBatch:
+    """Counts of words after contexts, as one row for each shard that gets some."""
+    word, context, shard, counts = tally([word, context, shard_of(context, shards)], counts)
+    at = np.searchsorted(shard, np.arange(shards + 1))
+    full = np.flatnonzero(np.diff(at)).tolist()
+    return _rows(BLOCKS, full, [level] * len(full), *([_packed(x[at[i] : at[i + 1]]) for i in full] for x in (context, word, counts)))
 
 
 def _save(uri: str, arrays: list[np.ndarray]) -> None:
@@ -98,13 +105,13 @@ def _save(uri: str, arrays: list[np.ndarray]) -> None:
     system, path = fs.FileSystem.from_uri(uri)
     draft = f"{path}.{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as out:
-        out.write(np.array([len(arrays), *(a.nbytes for a in arrays)], np.uint64).tobytes())
+        out.write(np.array([len(arrays), *(n for a in arrays for n in (a.nbytes, a.itemsize))], np.uint64).tobytes())
         for a in arrays:
             out.write(np.ascontiguousarray(a).tobytes() + bytes(-a.nbytes % 8))
     system.move(draft, path)
 
 
-def _load(uri: str, kinds: list) -> list[np.ndarray]:
+def _load(uri: str) -> list[np.ndarray]:
     """Map a file's arrays; a file that is not on a mounted disk goes through an unnamed local one."""
     system, path = fs.FileSystem.from_uri(uri)
     if isinstance(system, fs.LocalFileSystem):
@@ -115,34 +122,86 @@ def _load(uri: str, kinds: list) -> list[np.ndarray]:
                 copy.write(part)
             copy.flush()
             data = np.memmap(copy, np.uint8, "r")
-    sizes = data[8 : 8 + 8 * len(kinds)].view(np.uint64).astype(int).tolist()
-    out, at = [], 8 + 8 * len(kinds)
-    for size, kind in zip(sizes, kinds):
-        out.append(np.asarray(data[at : at + size]).view(kind))
+    at = 8 + 16 * int(data[:8].view(np.uint64)[0])
+    out = []
+    for size, width in data[8:at].view(np.uint64).astype(int).reshape(-1, 2).tolist():
+        out.append(np.asarray(data[at : at + size]).view(f"u{width}"))
         at += size + -size % 8
     return out
 
 
-class _Shards:
-    """Values under sorted keys that are spread over the files of all shards."""
+def _narrow(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+class _Vocabulary:
+    """The numbers and counts of all words, by their hashes."""
 
-    def __init__(self, keys: list[np.ndarray], values: list[np.ndarray], edges: np.ndarray):
-        self.keys, self.values, self.edges = keys, values, edges
+    def __init__(self, folder: str, sizes: list[int]):
+        self.files = [_load(f"{folder}/words-{i}") for i in range(len(sizes))]
+        self.before = np.concatenate([[0], np.cumsum(sizes)])
 
-    def get(self, wanted: np.ndarray) -> np.ndarray:
-        """The values of distinct keys, 0 where there is none."""
-        order = np.argsort(wanted)
-        needles = wanted[order]
-        out = np.zeros((len(wanted), *self.values[0].shape[1:]), self.values[0].dtype)
-        at = np.concatenate([[0], np.searchsorted(needles, self.edges), [len(needles)]])
-        for keys, values, a, b in zip(self.keys, self.values, at[:-1], at[1:]):
+    def get(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        numbers, counts = np.full(len(hashes), UNKNOWN), np.zeros(len(hashes), np.int64)
+        shard = shard_of(hashes, len(self.files))
+        order = np.lexsort([hashes, shard])
+        at = np.searchsorted(shard[order], np.arange(len(self.files) + 1))
+        for (keys, values), before, a, b in zip(self.files, self.before, at[:-1], at[1:]):
             if b > a and len(keys):
-                row = np.minimum(np.searchsorted(keys, needles[a:b]), len(keys) - 1)
-                found = keys[row] == needles[a:b]
-                out[order[a:b][found]] = values[row[found]]
+                mine = order[a:b]
+                row = np.minimum(np.searchsorted(keys, hashes[mine]), len(keys) - 1)
+                found = keys[row] == hashes[mine]
+                numbers[mine[found]] = before + row[found] + 1
+                counts[mine[found]] = values[row[found]]
+        return numbers, counts
+
+
+class _Level:
+    """Counts of words after contexts, spread over the files of all shards."""
+
+    def __init__(self, folder: str, level: int, shards: int):
+        self.files = [_load(f"{folder}/level{level}-{i}") for i in range(shards)]
+
+    def get(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Rows: the count of each word after its context, the context's total, and how many words it has once, twice and more often."""
+        out = np.zeros((5, len(word)))
+        shard = shard_of(context, len(self.files))
+        order = np.argsort(shard, kind="stable")
+        at = np.searchsorted(shard[order], np.arange(len(self.files) + 1))
+        for (keys, starts, total, once, twice, words, counts), a, b in zip(self.files, at[:-1], at[1:]):
+            if a == b or not len(keys):
+                continue
+            mine = order[a:b]
+            row = np.minimum(np.searchsorted(keys, context[mine]), len(keys) - 1)
+            found = keys[row] == context[mine]
+            mine, row = mine[found], row[found]
+            low, end = starts[row].astype(np.int64), starts[row + 1].astype(np.int64)
+            out[1:, mine] = total[row], once[row], twice[row], end - low - once[row] - twice[row]
+            high, wanted = end.copy(), word[mine]
+            left = np.arange(len(mine))
+            while len(left):  # halve each context's range of words until one place is left
+                middle = (low[left] + high[left]) // 2
+                less = words[middle] < wanted[left]
+                low[left[less]] = middle[less] + 1
+                high[left[~less]] = middle[~less]
+                left = left[low[left] < high[left]]
+            inside = np.flatnonzero(low < end)
+            hit = inside[words[low[inside]] == wanted[inside]]
+            out[0, mine[hit]] = counts[low[hit]]
         return out
 
 
+_opened: dict[str, tuple] = {}
+
+
+def _once(key: str, load) -> tuple:
+    """What ``load`` returns, kept by the worker until it needs another model."""
+    if key not in _opened:
+        _opened.clear()
+        _opened[key] = load()
+    return _opened[key]
+
+
 def discounts(counted: np.ndarray) -> np.ndarray:
     """The three discounts of modified Kneser-Ney smoothing, from how many keys were counted once to four times."""
     one, two, three, four = (max(int(n), 1) for n in counted)
@@ -153,120 +212,131 @@ def discounts(counted: np.ndarray) -> np.ndarray:
 
 @dataclass
 class NgramModel:
-    """A fitted model: the folder with its files and the totals over all of them."""
+    """A fitted model: the folder with its files, the words of each shard and the totals over all of them.
+
+    ``levels`` holds for words, pairs and triples how many were counted once,
+    twice, three times, four times and more than twice, and the sum of all counts.
+    """
 
     folder: str
-    shards: int
+    sizes: list[int]
     n_tokens: int
-    n_words: int
-    n_followers: int
-    pair_discounts: np.ndarray
-    follower_discounts: np.ndarray
-    follower_rest: float
+    levels: np.ndarray
+
+    @property
+    def n_words(self) -> int:
+        return sum(self.sizes)
 
     def _tables(self) -> tuple:
-        if self.folder not in _opened:
-            _opened.clear()
-            edges = shard_edges(self.shards)
-            main = [_load(f"{self.folder}/pairs-{i}", [np.uint64, np.uint32, np.uint64, np.uint32, np.uint64, np.uint32]) for i in range(self.shards)]
-            rest = [_load(f"{self.folder}/followers-{i}", [np.uint64, np.uint32]) for i in range(self.shards)]
-            _opened[self.folder] = (
-                _Shards([m[0] for m in main], [m[1] for m in main], edges),
-                _Shards([m[2] for m in main], [m[3] for m in main], edges),
-                _Shards([m[4] for m in main], [m[5].reshape(-1, 4) for m in main], edges),
-                _Shards([r[0] for r in rest], [r[1] for r in rest], edges))
-        return _opened[self.folder]
+        return _once(self.folder, lambda: (_Vocabulary(self.folder, self.sizes), *(_Level(self.folder, n, len(self.sizes)) for n in range(1, ORDER + 1))))
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Per text: tokens, known tokens, log10 probability by single words, and by the model."""
-        every, before, first = tokens(Words(texts))
-        known, base, log_prob = self.token_scores(every, before)
-        return np.diff(first), *(sums_by_text(x, first) for x in (known, base, log_prob))
+        every, first = tokens(Words(texts))
+        return np.diff(first), *(sums_by_text(x, first) for x in self.token_scores(every, first))
 
     def pair_log_probs(self, before: str, words: list[str | None]) -> np.ndarray:
-        """Log10 probability of each word, or of the end (null), after the word ``before``."""
-        hashes = Words(pa.array([before, *(w or "" for w in words)])).hashes()
-        every = np.full(len(words), END)
-        every[[w is not None for w in words]] = hashes[1:]
-        return self.token_scores(every, np.full(len(words), hashes[0]))[2]
+        """Log10 probability of each word, or of the end (null), after the words ``before`` that begin a text."""
+        every, first = tokens(Words(pa.array([f"{before} {w or ''}" for w in words])))
+        last = first[1:] - np.where([w is None for w in words], 1, 2)
+        return self.token_scores(every, first)[2][last]
 
-    def token_scores(self, every: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def token_scores(self, every: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per token: whether it is known, and its log10 probability by itself and after what stands before it."""
-        words, pairs, contexts, followers = self._tables()
+        vocabulary, singles, *longer = self._tables()
         kind, at = distinct(every)
-        known = words.get(every[at])
+        numbers, known = vocabulary.get(every[at])
         base = np.log10((known + 1.0) / (self.n_tokens + self.n_words + 1))
-        follows = followers.get(every[at] >> HALF << HALF).astype(float)
-        lower = (follows - self.follower_discounts[np.minimum(follows, 3).astype(int)]) / max(self.n_followers, 1)
-        lower += self.follower_rest / (self.n_words + 1)
-        context_kind, context_at = distinct(before)
-        context = contexts.get(before[context_at] >> HALF << HALF).astype(float)
-        total = np.maximum(context[:, 0], 1)
-        rest = np.where(context[:, 0] > 0, context[:, 1:] @ self.pair_discounts[1:] / total, 1.0)
-        pair_kind, pair_at = distinct(pair_keys(before, every))
-        seen = pairs.get(pair_keys(before[pair_at], every[pair_at])).astype(float)
-        own = (seen - self.pair_discounts[np.minimum(seen, 3).astype(int)])[pair_kind] / total[context_kind]
-        log_prob = np.log10(own + rest[context_kind] * lower[kind])
-        return (known > 0)[kind].astype(np.int64), base[kind], log_prob
+        one, two, _, _, more, total = self.levels[0]
+        cut = discounts(self.levels[0, :4])
+        follows = singles.get(numbers.astype(np.uint64), np.zeros(len(numbers), np.uint32))[0]
+        rest = cut[1:] @ [one, two, more] / total if total else 1.0
+        chance = ((follows - cut[np.minimum(follows, 3).astype(int)]) / max(total, 1) + rest / (self.n_words + 1))[kind]
+        for level, context, totals in zip(longer, contexts(numbers[kind], first), self.levels[1:]):
+            cut = discounts(totals[:4])
+            count, total, *kinds = level.get(context, numbers[kind])
+            own = count - cut[np.minimum(count, 3).astype(int)]
+            chance = np.where(total > 0, (own + cut[1:] @ np.array(kinds) * chance) / np.maximum(total, 1), chance)
+        return (known > 0)[kind].astype(np.int64), base[kind], np.log10(chance)
+
+
+def _number_words(texts: DataFrame, folder: str, shards: int) -> tuple[list[int], int]:
+    """Count and store all words; returns how many different ones each shard has, and the number of tokens."""
+
+    def count(batches):
+        for part in chunks(batches):
+            keys, shard, counts = tally([(every := tokens(Words(part.column("text")))[0]), shard_of(every, shards)])
+            at = np.searchsorted(shard, np.arange(shards + 1))
+            full = np.flatnonzero(np.diff(at)).tolist()
+            yield _rows(WORD_BLOCKS, full, *([_packed(x[at[i] : at[i + 1]]) for i in full] for x in (keys, counts)))
+
+    def store(key, table):
+        keys, counts = tally([_unpacked(table["keys"], np.uint64)], _unpacked(table["counts"], np.uint32))
+        _save(f"{folder}/words-{key[0].as_py()}", [keys, counts])
+        return pa.table([key[:1], pa.array([len(keys)]), pa.array([int(counts.sum(dtype=np.uint64))])], ["shard", "n_words", "n_tokens"])
+
+    empty = texts.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"), F.lit(b"").alias("keys"), F.lit(b"").alias("counts"))
+    found = texts.mapInArrow(count, WORD_BLOCKS).unionByName(empty).groupBy("shard").applyInArrow(store, "shard int, n_words long, n_tokens long").collect()
+    sizes = [r["n_words"] for r in sorted(found, key=lambda r: r["shard"])]
+    if sum(sizes) >= UNKNOWN:
+        raise ValueError(f"{sum(sizes)} different words; the model can number {UNKNOWN - 1}")
+    return sizes, sum(r["n_tokens"] for r in found)
 
 
 def fit_ngrams(docs: DataFrame, text_column: str = "text") -> NgramModel:
-    """Count the words and word pairs of whole texts and fit the model.
+    """Count the words, word pairs and word triples of whole texts and fit the model.
 
     A null or empty text is one end.  Words are lower-cased (A-Z).  The number
     of shards is the session's number of shuffle partitions, so raise that for
-    a larger corpus.
+    a larger corpus.  The texts are read twice.
     """
     spark = docs.sparkSession
     folder, shards = run_dir(spark, "ngrams"), int(spark.conf.get("spark.sql.shuffle.partitions"))
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
+    texts = docs.select(F.col(text_column).alias("text"))
+    sizes, n_tokens = _number_words(texts, folder, shards)
 
     def count(batches):
-        singles, doubles, held = [], [], 0
+        vocabulary = _once(f"{folder}/words", lambda: (_Vocabulary(folder, sizes),))[0]
+        held = []
         for part in chunks(batches):
-            every, before, _ = tokens(Words(part.column("text")))
-            singles.append(tally(every))
-            doubles.append(tally(pair_keys(before, every)))
-            held += len(doubles[-1][0])
-            if held > HELD:
-                yield from merged(singles, doubles)
-                singles, doubles, held = [], [], 0
-        if doubles:
-            yield from merged(singles, doubles)
-
-    def merged(singles, doubles):
-        for kind, found in ((WORDS, singles), (PAIRS, doubles)):
-            yield blocks(kind, *tally(*(np.concatenate(x) for x in zip(*found))), shards)
-
-    def store_pairs(key, table):
-        shard = key[0].as_py()
-        words, word_counts = _joined(table, WORDS)
-        pairs, pair_counts = _joined(table, PAIRS)
-        heads = pairs >> HALF << HALF
-        begins = np.flatnonzero(np.concatenate([[True], heads[1:] != heads[:-1]])) if len(heads) else np.zeros(0, np.int64)
-        columns = [pair_counts, pair_counts == 1, pair_counts == 2, pair_counts > 2]
-        contexts = np.stack([np.add.reduceat(c.astype(np.uint64), begins) if len(begins) else np.zeros(0) for c in columns], axis=1).astype(np.uint32)
-        _save(f"{folder}/pairs-{shard}", [words, word_counts, pairs, pair_counts, heads[begins], contexts])
-        out = blocks(FOLLOWERS, *tally(pairs << HALF), shards)
-        totals = _totals(shard, int(word_counts.sum(dtype=np.uint64)), len(words), len(pairs), *(int((pair_counts == k).sum()) for k in (1, 2, 3, 4)), 0, 0, 0, 0, 0)
-        return pa.concat_tables([pa.Table.from_batches([out]), totals])
-
-    def store_followers(key, table):
-        shard = key[0].as_py()
-        words, kinds = _joined(table, FOLLOWERS)
-        _save(f"{folder}/followers-{shard}", [words, kinds])
-        own = _totals(shard, 0, 0, 0, 0, 0, 0, 0, *(int((kinds == k).sum()) for k in (1, 2, 3, 4)), int((kinds > 2).sum()))
-        return pa.concat_tables([table.filter(pc.equal(table["kind"], TOTALS)).select(own.column_names), own])
-
-    empty = spark.range(shards).select(F.col("id").cast("int").alias("shard"), F.lit(WORDS).alias("kind"), F.lit(b"").alias("keys"), F.lit(b"").alias("counts"))
-    counted = docs.select(F.col(text_column).alias("text")).mapInArrow(count, BLOCKS).unionByName(empty)  # each shard gets its file
-    rows = counted.groupBy("shard").applyInArrow(store_pairs, BLOCKS).groupBy("shard").applyInArrow(store_followers, BLOCKS).select("keys").collect()
-    totals = np.sum([np.frombuffer(r["keys"], np.uint64) for r in rows], axis=0, dtype=np.uint64)
-    n_tokens, n_words, n_pairs = (int(n) for n in totals[:3])
-    lower = discounts(totals[7:11])
-    rest = float(lower[1:] @ np.array([totals[7], totals[8], totals[11]], float)) / max(n_pairs, 1) if n_pairs else 1.0
-    return NgramModel(folder, shards, n_tokens, n_words, n_pairs, discounts(totals[3:7]), lower, rest)
+            every, first = tokens(Words(part.column("text")))
+            kind, at = distinct(every)
+            numbers = vocabulary.get(every[at])[0][kind]
+            held.append((contexts(numbers, first)[1], numbers))
+            if sum(len(n) for _, n in held) > HELD:
+                yield blocks(ORDER, *map(np.concatenate, zip(*held)), None, shards)
+                held = []
+        if held:
+            yield blocks(ORDER, *map(np.concatenate, zip(*held)), None, shards)
+
+    def store(level):
+        def one_shard(key, table):
+            shard, rows = key[0].as_py(), table.filter(pc.equal(table["level"], level))
+            word, context, counts = tally([_unpacked(rows["words"], np.uint32), _unpacked(rows["contexts"], np.uint64)], _unpacked(rows["counts"], np.uint32))
+            begins = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])) if len(context) else np.zeros(0, np.int64)
+            sums = [_narrow(np.add.reduceat(c.astype(np.uint64), begins) if len(begins) else counts) for c in (counts, counts == 1, counts == 2)]
+            _save(f"{folder}/level{level}-{shard}", [context[begins], np.append(begins, len(context)).astype(np.uint64 if len(context) >> 32 else np.uint32), *sums, word, _narrow(counts)])
+            totals = np.array([*((counts == k).sum() for k in (1, 2, 3, 4)), (counts > 2).sum(), counts.sum(dtype=np.uint64)], np.uint64)
+            out = [_rows(BLOCKS, [shard], [TOTALS], [bytes([level])], [b""], [totals.tobytes()])]
+            if level == 3:  # a pair counts once for each word before it; at a text's start, where none is, as often as it occurs
+                last = context & np.uint64(UNKNOWN)
+                out.append(blocks(2, last, word, np.where(last == START, counts, 1).astype(np.uint32), shards))
+            elif level == 2:
+                out.append(blocks(1, word.astype(np.uint64), np.zeros_like(word), None, shards))
+            return pa.concat_tables([table.filter(pc.equal(table["level"], TOTALS)).select(out[0].schema.names).cast(out[0].schema), pa.Table.from_batches(out)])
+        return one_shard
+
+    none = F.lit(b"")
+    empty = spark.range(shards).select(F.col("id").cast("int").alias("shard"), F.lit(ORDER).alias("level"), none.alias("contexts"), none.alias("words"), none.alias("counts"))
+    rows = texts.mapInArrow(count, BLOCKS).unionByName(empty)  # each shard gets its file
+    for level in range(ORDER, 0, -1):
+        rows = rows.groupBy("shard").applyInArrow(store(level), BLOCKS)
+    levels = np.zeros((ORDER, 6))
+    for r in rows.select("contexts", "counts").collect():
+        levels[r["contexts"][0] - 1] += np.frombuffer(r["counts"], np.uint64)
+    return NgramModel(folder, sizes, n_tokens, levels)
 
 
 def score_texts(docs: DataFrame, model: NgramModel, id_column: str = "doc_id", text_column: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
