@@ -1,10 +1,11 @@
 """Allow or block web addresses by rules and, where none fits, by what rules say of similar paths.
 
 The paths of each host form a tree of templates.  Segments that vary, such as
-numbers, become wildcards; a branch that is blocked about as often as its
+numbers, become wildcards; a branch that the rules block about as often as its
 siblings is merged with them.  A template's purity is the share of its
 addresses that the rules block, smoothed towards the same template on all
-hosts.  Everything is a DataFrame expression.
+hosts, which alone decides where no rule fits the branch.  Everything is a
+DataFrame expression.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A segment stays in a template if this share of its host's paths has it there, the first two times not counted.
-CONSTANT_SHARE = 0.05
+#: Segments under one parent vary if each value occurs fewer times than this on average; then one stays only if it occurs this many times the average.
+REPEATS = 2
 #: A branch stands alone if its share of blocked addresses is this many standard errors from its siblings'.
 APART = 2.0
 #: A more general level of the tree counts as this many addresses.
@@ -48,16 +49,30 @@ def _longest_rule(rules: list[Rule]) -> Column:
     return found
 
 
+def _generalised(paths: DataFrame) -> DataFrame:
+    """Set ``template`` to the path's segments, ``*`` for those that vary under the parent that the earlier template names."""
+    parent = lambda i: F.xxhash64(i, F.concat_ws("/", F.slice("template", F.lit(1), i)))
+    steps = paths.select("host", "path", "weight", "segments", F.posexplode(F.transform("segments", lambda s, i: F.struct(parent(i).alias("parent"), s.alias("segment")))).alias("depth", "step"))
+    steps = steps.select("host", "path", "weight", "segments", "depth", "step.*")
+    counted = steps.groupBy("host", "parent", "segment").agg(F.sum("weight").alias("times"))
+    nodes = counted.groupBy("host", "parent").agg((F.sum("times") / F.count("*")).alias("mean"))
+    stays = (F.col("mean") >= REPEATS) | (F.col("times") >= REPEATS * F.col("mean"))
+    constant = counted.where(F.col("times") >= REPEATS).join(nodes, ["host", "parent"]).where(stays).select("host", "parent", "segment", F.lit(True).alias("constant"))
+    named = F.struct("depth", F.when(F.col("constant"), F.col("segment")).otherwise("*").alias("name"))
+    return (steps.join(constant, ["host", "parent", "segment"], "left").groupBy("host", "path")
+            .agg(F.first("weight").alias("weight"), F.first("segments").alias("segments"), F.sort_array(F.collect_list(named))["name"].alias("template")))
+
+
 def _with_templates(pages: DataFrame) -> DataFrame:
-    """Add ``template``: the path's segments, those that vary on the host replaced by ``*``."""
-    pages = pages.withColumn("segments", F.array_remove(F.split("path", "/"), ""))
-    counted = pages.select("host", F.posexplode("segments").alias("depth", "segment")).groupBy("host", "depth", "segment").count()
-    totals = counted.groupBy("host", "depth").agg(F.sum("count").alias("total"))
-    constant = (counted.join(totals, ["host", "depth"]).where(F.col("count") - 2 >= CONSTANT_SHARE * F.col("total"))
-                .groupBy("host").agg(F.collect_set(F.concat("depth", F.lit(":"), "segment")).alias("constant")))
-    stays = lambda s, i: F.coalesce(F.array_contains("constant", F.concat(i, F.lit(":"), s)), F.lit(False))
-    template = F.concat_ws("/", F.transform("segments", lambda s, i: F.when(stays(s, i), s).otherwise("*")))
-    return pages.join(constant, "host", "left").withColumn("template", template).drop("segments", "constant")
+    """Add ``template``: the path's segments, those that vary under their parent replaced by ``*``.
+
+    The first pass counts segments under the exact path before them, the second
+    under its template, so names below a varying segment are found too.
+    """
+    segments = F.array_remove(F.split("path", "/"), "")
+    paths = pages.groupBy("host", "path").agg(F.count("*").alias("weight")).withColumn("segments", segments).withColumn("template", segments)
+    templates = _generalised(_generalised(paths)).select("host", "path", F.concat_ws("/", "template").alias("template"))
+    return pages.join(templates, ["host", "path"], "left").withColumn("template", F.coalesce("template", F.lit("")))  # no segments
 
 
 def _purities(pages: DataFrame) -> DataFrame:
@@ -66,14 +81,19 @@ def _purities(pages: DataFrame) -> DataFrame:
     leaves = pages.groupBy("host", "template").agg(F.count("judged.verdict").alias("n"), blocked.alias("b"))
     leaves = leaves.withColumn("parent", F.regexp_replace("template", r"[^/*]+(?=(/\*)*$)", "*"))  # the last constant segment generalised
     sums = lambda by, name: leaves.groupBy(*by).agg(F.sum("n").alias(f"{name}_n"), F.sum("b").alias(f"{name}_b"))
-    levels = (leaves.join(sums(["host", "parent"], "siblings"), ["host", "parent"]).join(sums(["template"], "everywhere"), "template")
+    everywhere = sums(["template"], "everywhere")
+    above = everywhere.toDF("parent", "above_n", "above_b")
+    levels = (leaves.join(sums(["host", "parent"], "siblings"), ["host", "parent"]).join(everywhere, "template").join(above, "parent", "left")
               .join(F.broadcast(sums([], "all"))))  # one row
+    others_n, others_b = F.col("siblings_n") - F.col("n"), F.col("siblings_b") - F.col("b")
     share = F.col("siblings_b") / F.greatest("siblings_n", F.lit(1))
-    error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) / F.greatest("n", F.lit(1)))
-    alone = (F.col("n") > 0) & (F.abs(F.col("b") / F.greatest("n", F.lit(1)) - share) > APART * error)
-    n, b = (F.when(alone, F.col(x)).otherwise(F.col(f"siblings_{x}")) for x in "nb")
+    own_n, others = F.greatest("n", F.lit(1)), F.greatest(others_n, F.lit(1))
+    error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) * (1 / own_n + 1 / others))
+    alike = (F.col("n") > 0) & (others_n > 0) & (F.abs(F.col("b") / own_n - others_b / others) <= APART * error)
+    n, b = (F.when(alike, F.col(f"siblings_{x}")).otherwise(F.col(x)) for x in "nb")
     smooth = lambda b, n, towards: (b + SMOOTHING * towards) / (n + SMOOTHING)
     general = smooth(F.col("all_b"), F.col("all_n"), F.lit(0.5))
+    general = smooth(F.coalesce("above_b", F.lit(0)), F.coalesce("above_n", F.lit(0)), general)
     everywhere = smooth(F.col("everywhere_b"), F.col("everywhere_n"), general)
     return levels.select("host", "template", smooth(b, n, everywhere).alias("blocked_share"))
 
