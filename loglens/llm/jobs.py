@@ -16,14 +16,18 @@ from loglens.sources.tables import read_table
 
 from .decontamination import find_passages
 from .language import learn_languages, predict_languages
+from .mixing import mix_sources, taken_words
 from .near_duplicates import near_duplicates
 from .ngrams import fit_ngrams, score_texts
 from .packing import pack_documents
 from .quality import classify_quality, learn_quality
 from .rules import apply_rules
+from .saved import saved
 from .tokens import count_tokens
 from .toxicity import learn_toxicity, score_toxicity
 from .urls import Rule, filter_urls
+from .vector_codes import encode_vectors, learn_codebooks, with_group_error
+from .whitening import learn_whitening, whiten
 
 #: Tokens of a training sequence.
 SEQUENCE = 2048
@@ -107,3 +111,29 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every place in the documents that holds a passage of the benchmark."""
     return find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents to the weights of their sources; how many words the mix takes of each."""
+    mixed = mix_sources(read_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken_words().alias("taken"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings; a row for each vector and component."""
+    vectors = read_table(spark, folder, "embeddings")
+    model = learn_whitening(vectors)
+    rows = whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    n, explained, error = (model.n, model.explained, model.identity_error) if model else (0, [], 0.0)
+    shares = F.array(*map(F.lit, explained)).cast("array<double>")
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation",
+                       "whitened", F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress all embeddings to codes, with their errors by vector and by label."""
+    vectors = read_table(spark, folder, "embeddings")
+    books = learn_codebooks(vectors)
+    encoded = saved(encode_vectors(vectors, books).select("vec_id", "label", "code", "error"), "vector-codes")
+    digest = books.sha256() if books else ""
+    return with_group_error(encoded, "label").select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
