@@ -136,7 +136,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     kept = [c for c in docs.columns if c != "mix"]
     drawn = F.xxhash64(F.lit(seed), F.col(f"`{key}`").cast("string"), F.col(f"`{text}`"))
     words = F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(WORD)), F.lit(0)).cast("long")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)]).alias("row"),
+    rows = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)],
                        F.col(f"`{source}`").alias("source"), drawn.alias("drawn"), words.alias("size"))
     rows = rows.withColumn("bucket", F.shiftright("drawn", 52) + SHARDS // 2)
     sums = rows.groupBy("source", "bucket").agg(F.sum("size").alias("words")).toArrow()
@@ -147,7 +147,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     before = Window.partitionBy("plan.shard").orderBy("drawn", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("till", F.sum("size").over(before)).withColumn("from", F.col("till") - F.col("size"))
     mix = F.struct("size", "plan.source_size", "plan.target", F.expr(SPANS).alias("spans"))
-    return rows.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(kept)], mix.alias("mix"))
+    return rows.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(kept)], mix.alias("mix"))
 
 
 def taken_words(mix: str = "mix") -> Column:
