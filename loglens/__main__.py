@@ -3,12 +3,14 @@
     python -m loglens list
     python -m loglens run metric_suite /data/weblog /data/out/metrics
     python -m loglens stream /data/weblog /data/ingress /data/egress /data/checkpoints/metrics
+    python -m loglens monitor /data/weblog /srv/reqlog/spool /data/monitor
 
 ``run`` reads the tables of the folder, runs the job and writes its result
 as Parquet to a new folder (metric tables are partitioned by horizon).
 ``stream`` keeps the statistics of a growing message log current and publishes
 them as a metric log, or to a Kafka topic.  Started again with the same
-checkpoint, it goes on where it stopped.
+checkpoint, it goes on where it stopped.  ``monitor`` starts the whole product:
+it ships the spool folder, publishes the statistics and keeps the dashboard table.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from loglens.plans import dashboard, ingest, requests
 from loglens.session import use_utc
 from loglens.sources.tables import read_rules
 from loglens.streaming import jobs as streaming
+from loglens.streaming.monitor import Monitor
 
 MODULES = (requests, ingest, dashboard)
 
@@ -53,8 +56,20 @@ def stream_metrics(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run all stages until one stops or, with ``--once``, up to the end of the spool; then show the dashboard."""
+    use_utc(spark)
+    streaming.use_rocksdb_state(spark)
+    stages = Monitor(args.spool, args.home, read_rules(spark, args.tables), delay=args.delay)
+    if args.once:
+        stages.catch_up(spark)
+        stages.dashboard(spark).orderBy("title", "label").show(100, truncate=False)
+    else:
+        stages.run(spark)
+
+
 def main(argv=None) -> None:
-    """List the jobs, run one and write its result, or start the streaming statistics."""
+    """List the jobs, run one and write its result, or start the streaming jobs."""
     parser = argparse.ArgumentParser(prog="loglens", description="HTTP request-log statistics on Spark")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the named jobs")
@@ -70,6 +85,12 @@ def main(argv=None) -> None:
     stream.add_argument("--servers", help="Kafka brokers; needs Spark's Kafka connector")
     stream.add_argument("--delay", default=streaming.DEFAULT_DELAY, help="how late a request may come and still count in its window")
     stream.add_argument("--once", action="store_true", help="stop at the end of the log")
+    watch = sub.add_parser("monitor", help="ship the spool, publish the statistics and keep the dashboard table")
+    watch.add_argument("tables", help="folder holding browser_rules.parquet")
+    watch.add_argument("spool", help="folder where the web server writes a file for each request")
+    watch.add_argument("home", help="folder for logs, progress and the dashboard table, shared by the cluster")
+    watch.add_argument("--delay", default=streaming.DEFAULT_DELAY, help="how late a request may come and still count in its window")
+    watch.add_argument("--once", action="store_true", help="stop when all files are counted, and show the dashboard")
     args = parser.parse_args(argv)
     jobs = named_jobs()
     if args.command == "list":
@@ -79,6 +100,9 @@ def main(argv=None) -> None:
     if args.command == "stream":
         stream_metrics(SparkSession.builder.appName("loglens-stream").getOrCreate(), args)
         return
+    if args.command == "monitor":
+        monitor(SparkSession.builder.appName("loglens-monitor").getOrCreate(), args)
+        return
     spark = SparkSession.builder.appName(f"loglens-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables)
     writer = result.write.mode("errorifexists")

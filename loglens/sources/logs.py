@@ -53,14 +53,22 @@ def empty_file_status(spark: SparkSession, folder: str) -> list[tuple[str, int]]
             for st in fs.listStatus(path) if st.isFile() and st.getLen() == 0]
 
 
-def existing_files(spark: SparkSession, paths: list[str]) -> list[str]:
-    """Those of some paths that are still there."""
-    located = [(p, *_hadoop_path(spark, p)) for p in paths]
-    return [p for p, path, fs in located if fs.exists(path)]
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder if it is not there yet, so that a stream can start on it."""
+    path, fs = _hadoop_path(spark, folder)
+    fs.mkdirs(path)
+    return folder
+
+
+def next_batch(spark: SparkSession, log_dir: str) -> int:
+    """The number after that of the last committed batch of a log with one writer."""
+    path, fs = _hadoop_path(spark, f"{log_dir.rstrip('/')}/batch=*/_SUCCESS")
+    names = [status.getPath().getParent().getName() for status in fs.globStatus(path) or []]
+    return max((int(name.removeprefix("batch=")) for name in names), default=-1) + 1
 
 
-def write_batch(messages: DataFrame, log_dir: str, batch_id: int | str) -> str:
-    """Add one batch of messages to a log folder, once.
+def write_batch(messages: DataFrame, log_dir: str, batch_id: int | str, divided_by: tuple[str, ...] = ()) -> str:
+    """Add one batch of messages to a log folder, once, in subfolders for the values of ``divided_by``.
 
     Returns the batch folder.  If that batch is already committed, nothing
     is written.  The messages go to a hidden folder first, which gets the
@@ -74,7 +82,7 @@ def write_batch(messages: DataFrame, log_dir: str, batch_id: int | str) -> str:
     if _committed(spark, folder):
         return folder
     draft = f"{log_dir}/_draft-{uuid.uuid4().hex}"
-    messages.write.parquet(draft)
+    messages.write.partitionBy(*divided_by).parquet(draft)
     target, fs = _hadoop_path(spark, folder)
     if fs.exists(target):
         _rename(spark, folder, f"{log_dir}/_uncommitted-{uuid.uuid4().hex}")

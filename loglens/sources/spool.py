@@ -10,9 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loglens.sources.logs import empty_file_status
-
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from loglens.sources.logs import empty_file_status, has_batches, read_log
 
 
 def _plain_path(path: Column) -> Column:
@@ -41,26 +39,61 @@ def spool_messages(listing: DataFrame, folder: str) -> DataFrame:
         "path", F.col("content").alias("value"), F.col(mtime).alias("timestamp"))
 
 
-def read_spool(spark: SparkSession, folder: str, streaming: bool = False,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the spool folder as messages, in batch or as a stream of new files.
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return direct_children(spark.read.format("binaryFile").load(folder), folder)
+
+
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The zero-length files, which Spark's file scans skip: path and modification time."""
+    found = spark.createDataFrame(empty_file_status(spark, folder), "path string, millis long")
+    return found.select("path", F.timestamp_millis("millis").alias("modificationTime"))
+
+
+def read_spool(spark: SparkSession, folder: str) -> DataFrame:
+    """All files directly in the spool folder as messages: path, value, timestamp.
+
+    Subfolders are not read; empty files give an empty value.  To read the
+    folder as a stream, relay it to a message log and stream that (see
+    ``streaming.jobs.spool_stream``).
+    """
+    messages = _files(spark, folder).select("path", F.col("content").alias("value"), F.col("modificationTime").alias("timestamp"))
+    empty = _empty_files(spark, folder).select("path", F.lit(b"").alias("value"), F.col("modificationTime").alias("timestamp"))
+    return messages.unionByName(empty)
+
+
+def _sent(spark: SparkSession, log_dir: str) -> DataFrame:
+    if not has_batches(spark, log_dir):
+        return spark.createDataFrame([], "path string")
+    return read_log(spark, log_dir).select("path")
+
+
+def unsent_messages(spark: SparkSession, folder: str, log_dir: str, empty_after: float) -> DataFrame | None:
+    """Spool files that no committed batch of a message log holds, as messages; None without any.
+
+    An empty file may still be waiting for its content.  It counts once it
+    has not changed for ``empty_after`` seconds.  Empty files are looked up
+    after the others, and a file that changes between its listing and its
+    reading is left for the next time; so a file that is being filled
+    shows up at most once, and at the latest then.
+    """
+    sent = _sent(spark, log_dir)
+    filled = _files(spark, folder).select("path", "modificationTime").join(sent, "path", "left_anti")
+    settled = F.current_timestamp() - F.make_dt_interval(secs=F.lit(empty_after).cast("decimal(18,6)"))
+    empty = _empty_files(spark, folder).where(F.col("modificationTime") <= settled).join(sent, "path", "left_anti")
+    first, last = filled.agg(F.min("modificationTime"), F.max("modificationTime")).first()
+    if first is None and empty.isEmpty():
+        return None
+    # The time range goes to the scan, which opens no file outside it.
+    content = _files(spark, folder).where(F.col("modificationTime").between(F.lit(first), F.lit(last)))
+    content = content.join(filled, ["path", "modificationTime"], "left_semi")
+    return content.select("path", F.col("content").alias("value"), F.col("modificationTime").alias("timestamp")).unionByName(
+        empty.select("path", F.lit(b"").alias("value"), F.col("modificationTime").alias("timestamp")))
+
+
+def sent_files(spark: SparkSession, folder: str, log_dir: str) -> DataFrame:
+    """Paths of files still in the spool folder that a committed batch of the log holds.
 
-    Subfolders are not read.  As a stream, each file is read exactly once;
-    which files were read is kept in the query's checkpoint.  Spark's file
-    scan yields no row for a zero-length file: in batch they are added from
-    the folder's metadata; a stream does not see them (``relay_spool``
-    forwards them itself).
+    These may be removed.  The library itself removes none.
     """
-    glob = f"{folder.rstrip('/')}/*"
-    if streaming:
-        reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    else:
-        reader = spark.read.format("binaryFile")
-    messages = spool_messages(reader.load(glob), folder)
-    if streaming:
-        return messages
-    empties = spark.createDataFrame(empty_file_status(spark, folder), "path string, millis long").select(
-        "path", F.lit(b"").cast("binary").alias("value"), F.timestamp_millis("millis").alias("timestamp"))
-    return messages.unionByName(empties)
+    there = _files(spark, folder).select("path").unionByName(_empty_files(spark, folder).select("path"))
+    return there.join(_sent(spark, log_dir), "path", "left_semi")

@@ -13,8 +13,7 @@ the current one (see ``latest_totals``).
 
 from __future__ import annotations
 
-import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,9 +25,8 @@ from loglens.operators.metrics import grain_table
 from loglens.operators.requests import decode_requests, fill_defaults
 from loglens.operators.wire import decode_metrics, egress_messages, encode_metrics, known_metrics
 from loglens.sources.kafka import topic_writer
-from loglens.sources.logs import (MESSAGE_SCHEMA, empty_file_status, existing_files, has_batches, is_committed,
-                                  read_batch, read_log, write_batch)
-from loglens.sources.spool import BINARY_FILE_SCHEMA, direct_children
+from loglens.sources.logs import MESSAGE_SCHEMA, next_batch, read_log, write_batch
+from loglens.sources.spool import sent_files, unsent_messages
 
 # Lateness the windowed statistics tolerate before a window is closed.
 DEFAULT_DELAY = "5 seconds"
@@ -71,12 +69,12 @@ def with_lateness(df: DataFrame, time_col: str = "timestamp", delay: str = DEFAU
 
 
 def read_message_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None,
-                        file_name: str | None = None) -> DataFrame:
+                        file_name: str | None = None, schema: str = MESSAGE_SCHEMA) -> DataFrame:
     """A message log folder read as a stream from its earliest message.
 
     ``file_name`` (a glob pattern) picks the log's files in a folder that holds others too.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_name:
@@ -233,69 +231,46 @@ def latest_totals(spark: SparkSession, out_dir: str,
 
 
 def relay_spool(spark: SparkSession, spool_dir: str, ingress_dir: str, checkpoint: str,
-                available_now: bool = True, max_files_per_trigger: int | None = None,
-                empty_after: float = 60) -> StreamingQuery:
+                available_now: bool = True, empty_after: float = 60,
+                after_send: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
     """Forward every file directly in the spool folder as one ingress message.
 
-    The content goes unchanged into ``value``; the record time is the time
-    of sending.  Which files were sent is kept in the checkpoint, so after a
-    stop the job resumes without resending or skipping a file.  Files are
-    never deleted by the job.
+    The content goes unchanged into ``value``; the record time is the file's
+    modification time.  A clock drives the job, and each tick sends the files
+    whose paths the ingress log does not hold yet.  So the log itself says
+    what was sent: after a stop at any point, the job sends no file twice and
+    skips none.  An empty file is sent when it has content, or as an empty
+    message once it has not changed for ``empty_after`` seconds.
 
-    A file found empty may still be waiting for its content.  It is sent when
-    it has some, or as an empty message once it has not changed for
-    ``empty_after`` seconds.  Such files are recorded under the checkpoint
-    before a batch is written, and a replayed batch reuses its record, so they
-    too are sent exactly once.  A clock source makes every run look at them,
-    also when no other file has arrived.
-
-    File names must not hold wildcard characters (``*?[]{}``): Spark's file
-    stream takes such a name for a pattern and may read other files twice.
+    The job removes no file.  ``after_send`` is called after each tick with
+    the paths of all files still in the folder whose message is committed, so
+    the folder's owner can clear them and keep it small.
     """
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = direct_children(reader.load(f"{spool_dir.rstrip('/')}/*"), spool_dir).select("path", "content")
-    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().where("value < 0")
-    files = files.unionByName(clock.select(F.lit("").alias("path"), F.lit(b"").alias("content")))
-    record_dir = f"{checkpoint.rstrip('/')}/empty-files"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        if is_committed(session, ingress_dir, batch_id):
-            return
-        if not is_committed(session, record_dir, batch_id):
-            found = _waiting_files(session, spool_dir, record_dir, empty_after)
-            if not found.isEmpty():
-                write_batch(found, record_dir, batch_id)
-        if has_batches(session, record_dir):
-            batch = batch.join(read_log(session, record_dir).select("path").distinct(), "path", "left_anti")
-        if is_committed(session, record_dir, batch_id):
-            due = read_batch(session, record_dir, batch_id).where("due")
-            batch = batch.unionByName(due.where("not filled").select("path", F.lit(b"").alias("content")))
-            filled = existing_files(session, [r["path"] for r in due.where("filled").collect()])
-            if filled:
-                batch = batch.unionByName(session.read.format("binaryFile").load(filled).select("path", "content"))
-        if not batch.isEmpty():
-            write_batch(batch.select("path", F.lit(None).cast("binary").alias("key"), F.col("content").alias("value"),
-                                     F.current_timestamp().alias("timestamp")), ingress_dir, batch_id)
-
-    writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    def send(_: DataFrame, batch_id: int) -> None:
+        messages = unsent_messages(spark, spool_dir, ingress_dir, empty_after)
+        if messages is not None:
+            batch, place = next_batch(spark, ingress_dir), F.monotonically_increasing_id()
+            # Each task fills a partition of its own; its 33 low bits count the task's rows.
+            write_batch(messages.select(
+                F.shiftright(place, 33).cast("int").alias("partition"),
+                (F.lit(batch << 33) + place.bitwiseAND(F.lit((1 << 33) - 1))).alias("offset"),
+                "timestamp", F.lit(None).cast("binary").alias("key"), "value", "path"), ingress_dir, batch)
+        if after_send:
+            after_send(sent_files(spark, spool_dir, ingress_dir))
+
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = clock.writeStream.option("checkpointLocation", checkpoint).foreachBatch(send)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def _waiting_files(spark: SparkSession, spool_dir: str, record_dir: str, empty_after: float) -> DataFrame:
-    """Files found empty, now or before, whose state is new: path, ``filled`` (has content by now), ``due`` (to be sent)."""
-    latest = int((time.time() - empty_after) * 1000)
-    empty = spark.createDataFrame(empty_file_status(spark, spool_dir), "path string, millis long")
-    if not has_batches(spark, record_dir):
-        return empty.select("path", F.lit(False).alias("filled"), (F.col("millis") <= latest).alias("due"))
-    known = read_log(spark, record_dir).groupBy("path").agg(F.max("due").alias("sent"))
-    filled = F.col("millis").isNull()
-    found = empty.join(known, "path", "full_outer").where("sent is null or not sent")
-    found = found.select("path", filled.alias("filled"), (filled | (F.col("millis") <= latest)).alias("due"), "sent")
-    return found.where("due or sent is null").drop("sent")
+def spool_stream(spark: SparkSession, ingress_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The spool's files as a stream of path, value and timestamp, from the log that ``relay_spool`` writes.
+
+    Read to its end, it has the rows of ``sources.spool.read_spool``, empty files included.
+    """
+    messages = read_message_stream(spark, ingress_dir, max_files_per_trigger, schema=f"{MESSAGE_SCHEMA}, path string")
+    return messages.select("path", "value", "timestamp")
 
 
 def dashboard_state(log: DataFrame, order: str = "window") -> DataFrame:

@@ -125,10 +125,10 @@ def test_relay_forwards_each_direct_file_once(spark, tmp_path):
     (spool / "archive" / "old").write_bytes(b"{}")
     (spool / "archive" / "empty").write_bytes(b"")
     ingress, cp = str(tmp_path / "ingress"), str(tmp_path / "cp")
-    jobs.relay_spool(spark, str(spool), ingress, cp, max_files_per_trigger=2, empty_after=0).awaitTermination()
+    jobs.relay_spool(spark, str(spool), ingress, cp, empty_after=0).awaitTermination()
     for name, body in list(docs.items())[3:6] + [list(docs.items())[7]]:
         (spool / name).write_bytes(body)
-    jobs.relay_spool(spark, str(spool), ingress, cp, max_files_per_trigger=2, empty_after=0).awaitTermination()
+    jobs.relay_spool(spark, str(spool), ingress, cp, empty_after=0).awaitTermination()
     sent = [(os.path.basename(r["path"]), bytes(r["value"])) for r in spark.read.parquet(ingress).collect()]
     assert sorted(sent) == sorted(docs.items())
 
