@@ -20,13 +20,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from loglens.plans import dashboard, ingest, requests
+from loglens.plans import dashboard, ingest, reports, requests
 from loglens.session import use_utc
 from loglens.sources.tables import read_rules
 from loglens.streaming import jobs as streaming
 from loglens.streaming.monitor import Monitor
 
-MODULES = (requests, ingest, dashboard)
+MODULES = (requests, ingest, dashboard, reports)
 
 
 def named_jobs() -> dict:

@@ -44,7 +44,8 @@ def _first_of_pair(arr: Column, element_type: str) -> Column:
 def _closes_early(text: Column) -> Column:
     """True for a text that would end the wrapping array before its own end."""
     member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"w":1}')), "w int", STRICT)["w"]
-    return text.rlike(r"\}\s*\]") & F.coalesce(member != 1, F.lit(True))
+    # Hardly any message holds a bracket, so the cheap search spares most of them the pattern.
+    return text.contains("]") & text.rlike(r"\}\s*\]") & F.coalesce(member != 1, F.lit(True))
 
 
 def parse_object(text: Column, schema: str) -> Column:

@@ -7,13 +7,19 @@ and compares them as multisets.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str | None:
-    """The reference SQL of job ``name``, or None when it has none."""
+    """The reference SQL of job ``name``, or None when it has none.
+
+    ``{job}`` in a file stands for the SQL of another job.
+    """
     path = resources.files(__package__).joinpath("sql", f"{name}.sql")
-    return path.read_text() if path.is_file() else None
+    if not path.is_file():
+        return None
+    return re.sub(r"\{(\w+)\}", lambda other: reference_sql(other[1]), path.read_text())
 
 
 def reference_names() -> list[str]:

@@ -1,8 +1,8 @@
 """Lookup of the named jobs of the library by name."""
 
-from loglens.plans import dashboard, ingest, requests
+from loglens.plans import dashboard, ingest, reports, requests
 
-MODULES = (requests, ingest, dashboard)
+MODULES = (requests, ingest, dashboard, reports)
 
 
 def job(name):
