@@ -152,17 +152,18 @@ def kneser_ney(grams: list[str], languages: np.ndarray, counts: np.ndarray, name
     return model
 
 
-def learn_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> LanguageModel:
+def learn_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> LanguageModel | None:
     """Learn from texts whose language is known; rows without text or language teach nothing.
 
     At most about ``TEXTS_PER_LANGUAGE`` texts of each language are used, chosen
-    by a hash of their id, so what reaches the driver has a fixed bound.
+    by a hash of their id, so what reaches the driver has a fixed bound.  None
+    if no text with a known language has letters.
     """
     known = docs.select(F.xxhash64(F.col(id_column).cast("string")).alias("draw"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     names = sorted(sizes)
     if not names:
-        raise ValueError("no text with a known language to learn from")
+        return None
     draw = F.pmod("draw", F.lit(1_000_000))
     share = lambda size: int(1_000_000 * min(1.0, TEXTS_PER_LANGUAGE / size))
     wanted = F.element_at(F.create_map(*[F.lit(x) for n in names for x in (n, share(sizes[n]))]), F.col("lang"))
@@ -175,7 +176,7 @@ def learn_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     grams = (words.select("lang", "count", F.explode(_sequences(F.col("word"))).alias("gram"))
              .groupBy("lang", "gram").agg(F.sum("count").alias("count")).toPandas())
     if not len(grams):
-        raise ValueError("no letters to learn from")
+        return None
     model = kneser_ney(grams["gram"].tolist(), np.searchsorted(names, grams["lang"].to_numpy(str)), grams["count"].to_numpy(), names)
     model.key = f"learned-{next(_numbers)}-{hash(tuple(grams['gram'][:1000]))}"
     judged = predict_languages(chosen.where(calibrates).withColumnRenamed("draw", "id"), model, "id").where("n_letters > 0")
@@ -188,7 +189,7 @@ def _sequences(word: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(word) - ORDER + 1), lambda i: F.substring(word, i, F.lit(ORDER)))
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def predict_languages(docs: DataFrame, model: LanguageModel | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Predict the language of every whole text, one row for each input row.
 
     Columns: the id; ``lang_pred``, ``und`` for a text without letters (null and
@@ -196,10 +197,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_column: str = "d
     that language; ``cross_entropy`` in nats per letter; ``n_letters``, with one
     more for each word's end not counted; ``fits``, false where the
     cross-entropy is above the language's limit.  Ties go to the language that
-    sorts first.
+    sorts first.  Without a model every text is ``und`` and has no cross-entropy.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
+    if model is None:
+        letters = F.length(F.regexp_replace(F.coalesce("text", F.lit("")), r"\P{L}", "")).cast("long")
+        return rows.select(F.col("id").alias(id_column), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(None).cast("double").alias("cross_entropy"), letters.alias("n_letters"), F.lit(False).alias("fits"))
 
     def predict(batches):
         for part in chunks(batches):

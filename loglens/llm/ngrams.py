@@ -35,6 +35,10 @@ HALF = np.uint64(32)
 WORD_BLOCKS = "shard int, keys binary, counts binary"
 BLOCKS = "shard int, level int, contexts binary, words binary, counts binary"
 TOTALS, ORDER = 0, 3
+#: Contexts with at most this many different words after them store no sums; readers add them up.
+FEW = 15
+#: Counts from here on are kept apart, so that all others take one byte.
+LARGE = 255
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -74,17 +78,28 @@ def tally(keys: list[np.ndarray], counts: np.ndarray | None = None) -> tuple[np.
         sums = np.diff(np.append(begins, len(order)))
     else:
         sums = np.add.reduceat(counts[order].astype(np.uint64), begins) if len(begins) else counts
-    return *(k[begins] for k in keys), sums.astype(np.uint32)
+    return *(k[begins] for k in keys), _narrow(sums)
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which compresses well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """The values' width and number, then all first bytes, all second bytes and so on, compressed."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return np.array([values.itemsize, len(values)], np.int64).tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpacked(parts: pa.ChunkedArray, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(p.as_buffer(), np.uint8).reshape(width, -1).T.copy().view(kind)[:, 0] for p in parts if len(p.as_buffer()))])
+    """All values in a row, at least as wide as ``kind``."""
+    out = [np.zeros(0, kind)]
+    for part in parts:
+        if len(data := part.as_buffer()):
+            width, size = np.frombuffer(data[:16], np.int64).tolist()
+            planes = np.frombuffer(pa.decompress(data[16:], width * size, "zstd"), np.uint8)
+            out.append(planes.reshape(width, size).T.copy().view(f"u{width}")[:, 0])
+    return np.concatenate(out)
 
 
 def _rows(names: str, shards: list[int], *columns: list) -> pa.RecordBatch:
@@ -130,10 +145,6 @@ def _load(uri: str) -> list[np.ndarray]:
     return out
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
-
-
 class _Vocabulary:
     """The numbers and counts of all words, by their hashes."""
 
@@ -156,11 +167,85 @@ class _Vocabulary:
         return numbers, counts
 
 
+def _few_and_many(context: np.ndarray, word: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The arrays of a shard's file: one table of contexts with few different words after them, and one of the others.
+
+    A table holds the contexts; where each one's words begin, as every 64th
+    place and the distances from it; for contexts with many words the sum of
+    their counts and how many are 1 and 2; the words; their counts in a byte;
+    and the large counts with their places.
+    """
+    begins = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])) if len(context) else np.zeros(0, np.int64)
+    sizes = np.diff(np.append(begins, len(context)))
+    out = []
+    for chosen in (sizes <= FEW, sizes > FEW):
+        rows = np.repeat(chosen, sizes)
+        of_word, of_counts = word[rows], counts[rows]
+        starts = np.append(0, np.cumsum(sizes[chosen])).astype(np.uint64)
+        places = starts[::64]
+        sums = [np.zeros(0, np.uint8)] * 3
+        if out and len(of_counts):  # the second table
+            sums = [_narrow(np.add.reduceat(c.astype(np.uint64), starts[:-1].astype(np.int64))) for c in (of_counts, of_counts == 1, of_counts == 2)]
+        large = np.flatnonzero(of_counts >= LARGE)
+        out += [context[begins[chosen]], places, _narrow(starts - np.repeat(places, 64)[: len(starts)]), *sums, of_word,
+                np.minimum(of_counts, LARGE).astype(np.uint8), large.astype(np.uint64), of_counts[large].astype(np.uint64)]
+    return out
+
+
+class _Counts:
+    """Counts of words after the contexts of one table (see ``_few_and_many``)."""
+
+    def __init__(self, contexts, places, steps, total, once, twice, words, small, large, values):
+        self.contexts, self.places, self.steps, self.sums = contexts, places, steps, (total, once, twice)
+        self.words, self.small, self.large, self.values = words, small, large, values
+
+    def start(self, row: np.ndarray) -> np.ndarray:
+        return self.places[row >> 6].astype(np.int64) + self.steps[row].astype(np.int64)
+
+    def count(self, at: np.ndarray) -> np.ndarray:
+        out = self.small[at].astype(np.int64)
+        high = np.flatnonzero(out == LARGE)
+        out[high] = self.values[np.searchsorted(self.large, at[high].astype(np.uint64))]
+        return out
+
+    def fill(self, out: np.ndarray, mine: np.ndarray, context: np.ndarray, word: np.ndarray) -> None:
+        """Fill the columns ``mine`` of ``out``, as ``_Level.get`` describes them, where the table has their context."""
+        if not len(self.contexts) or not len(mine):
+            return
+        row = np.minimum(np.searchsorted(self.contexts, context[mine]), len(self.contexts) - 1)
+        found = self.contexts[row] == context[mine]
+        mine, row = mine[found], row[found]
+        low, end = self.start(row), self.start(row + 1)
+        if len(self.sums[0]):
+            out[1:4, mine] = [s[row] for s in self.sums]
+        else:
+            left = np.arange(len(mine))
+            for step in range(FEW):
+                left = left[low[left] + step < end[left]]
+                if not len(left):
+                    break
+                counts = self.count(low[left] + step)
+                out[1:4, mine[left]] += [counts, counts == 1, counts == 2]
+        out[4, mine] = end - low - out[2, mine] - out[3, mine]
+        high, wanted = end.copy(), word[mine]
+        left = np.arange(len(mine))
+        while len(left):  # halve each context's range of words until one place is left
+            middle = (low[left] + high[left]) // 2
+            less = self.words[middle] < wanted[left]
+            low[left[less]] = middle[less] + 1
+            high[left[~less]] = middle[~less]
+            left = left[low[left] < high[left]]
+        inside = np.flatnonzero(low < end)
+        hit = inside[self.words[low[inside]] == wanted[inside]]
+        out[0, mine[hit]] = self.count(low[hit])
+
+
 class _Level:
     """Counts of words after contexts, spread over the files of all shards."""
 
     def __init__(self, folder: str, level: int, shards: int):
-        self.files = [_load(f"{folder}/level{level}-{i}") for i in range(shards)]
+        files = (_load(f"{folder}/level{level}-{i}") for i in range(shards))
+        self.files = [(_Counts(*f[: len(f) // 2]), _Counts(*f[len(f) // 2 :])) for f in files]
 
     def get(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Rows: the count of each word after its context, the context's total, and how many words it has once, twice and more often."""
@@ -168,26 +253,9 @@ class _Level:
         shard = shard_of(context, len(self.files))
         order = np.argsort(shard, kind="stable")
         at = np.searchsorted(shard[order], np.arange(len(self.files) + 1))
-        for (keys, starts, total, once, twice, words, counts), a, b in zip(self.files, at[:-1], at[1:]):
-            if a == b or not len(keys):
-                continue
-            mine = order[a:b]
-            row = np.minimum(np.searchsorted(keys, context[mine]), len(keys) - 1)
-            found = keys[row] == context[mine]
-            mine, row = mine[found], row[found]
-            low, end = starts[row].astype(np.int64), starts[row + 1].astype(np.int64)
-            out[1:, mine] = total[row], once[row], twice[row], end - low - once[row] - twice[row]
-            high, wanted = end.copy(), word[mine]
-            left = np.arange(len(mine))
-            while len(left):  # halve each context's range of words until one place is left
-                middle = (low[left] + high[left]) // 2
-                less = words[middle] < wanted[left]
-                low[left[less]] = middle[less] + 1
-                high[left[~less]] = middle[~less]
-                left = left[low[left] < high[left]]
-            inside = np.flatnonzero(low < end)
-            hit = inside[words[low[inside]] == wanted[inside]]
-            out[0, mine[hit]] = counts[low[hit]]
+        for tables, a, b in zip(self.files, at[:-1], at[1:]):
+            for table in tables:
+                table.fill(out, order[a:b], context, word)
         return out
 
 
@@ -271,7 +339,7 @@ def _number_words(texts: DataFrame, folder: str, shards: int) -> tuple[list[int]
             yield _rows(WORD_BLOCKS, full, *([_packed(x[at[i] : at[i + 1]]) for i in full] for x in (keys, counts)))
 
     def store(key, table):
-        keys, counts = tally([_unpacked(table["keys"], np.uint64)], _unpacked(table["counts"], np.uint32))
+        keys, counts = tally([_unpacked(table["keys"], np.uint64)], _unpacked(table["counts"], np.uint8))
         _save(f"{folder}/words-{key[0].as_py()}", [keys, counts])
         return pa.table([key[:1], pa.array([len(keys)]), pa.array([int(counts.sum(dtype=np.uint64))])], ["shard", "n_words", "n_tokens"])
 
@@ -314,15 +382,13 @@ def fit_ngrams(docs: DataFrame, text_column: str = "text") -> NgramModel:
     def store(level):
         def one_shard(key, table):
             shard, rows = key[0].as_py(), table.filter(pc.equal(table["level"], level))
-            word, context, counts = tally([_unpacked(rows["words"], np.uint32), _unpacked(rows["contexts"], np.uint64)], _unpacked(rows["counts"], np.uint32))
-            begins = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])) if len(context) else np.zeros(0, np.int64)
-            sums = [_narrow(np.add.reduceat(c.astype(np.uint64), begins) if len(begins) else counts) for c in (counts, counts == 1, counts == 2)]
-            _save(f"{folder}/level{level}-{shard}", [context[begins], np.append(begins, len(context)).astype(np.uint64 if len(context) >> 32 else np.uint32), *sums, word, _narrow(counts)])
+            word, context, counts = tally([_unpacked(rows["words"], np.uint32), _unpacked(rows["contexts"], np.uint64)], _unpacked(rows["counts"], np.uint8))
+            _save(f"{folder}/level{level}-{shard}", _few_and_many(context, word, counts))
             totals = np.array([*((counts == k).sum() for k in (1, 2, 3, 4)), (counts > 2).sum(), counts.sum(dtype=np.uint64)], np.uint64)
             out = [_rows(BLOCKS, [shard], [TOTALS], [bytes([level])], [b""], [totals.tobytes()])]
             if level == 3:  # a pair counts once for each word before it; at a text's start, where none is, as often as it occurs
                 last = context & np.uint64(UNKNOWN)
-                out.append(blocks(2, last, word, np.where(last == START, counts, 1).astype(np.uint32), shards))
+                out.append(blocks(2, last, word, np.where(last == START, counts, np.uint8(1)), shards))
             elif level == 2:
                 out.append(blocks(1, word.astype(np.uint64), np.zeros_like(word), None, shards))
             return pa.concat_tables([table.filter(pc.equal(table["level"], TOTALS)).select(out[0].schema.names).cast(out[0].schema), pa.Table.from_batches(out)])
