@@ -20,6 +20,8 @@ from .words import LOWER, beside, chunks, text_bytes
 
 #: Letters of a gram, and edits allowed for each letter of a passage.
 Q, EDITS = 8, 0.1
+#: Letters of a gram for short passages whose allowed edits can touch every gram of ``Q`` letters.
+SHORT_Q = 5
 #: Letters of passages that are searched for in one pass over the texts; more take more passes.
 PASS_LETTERS = 20_000_000
 _FILTER_BITS = 22
@@ -36,23 +38,30 @@ def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return LOWER[data[place]], np.searchsorted(place, at), place
 
 
-def grams(kept: np.ndarray) -> np.ndarray:
-    """The Q letters from each place on as one number."""
-    return np.ndarray((max(len(kept) - Q + 1, 0),), "<u8", np.ascontiguousarray(kept), 0, (1,))
+def grams(kept: np.ndarray, q: int = Q) -> np.ndarray:
+    """The ``q`` letters (8 at most) from each place on as one number."""
+    padded = np.concatenate([kept, np.zeros(8 - q, np.uint8)]) if q < 8 else np.ascontiguousarray(kept)
+    codes = np.ndarray((max(len(kept) - q + 1, 0),), "<u8", padded, 0, (1,))
+    return codes & np.uint64((1 << 8 * q) - 1) if q < 8 else codes
+
+
+def shared_grams(size: int | np.ndarray, q: int) -> int | np.ndarray:
+    """Grams that a passage shares at least with a copy that has all its allowed edits."""
+    return size + 1 - q - (np.asarray(size) * EDITS).astype(np.int64) * q
 
 
 class Passages:
     """Passages to search for, with an index of their grams."""
 
-    def __init__(self, ids: list, texts: list[str]):
-        self.ids = ids
+    def __init__(self, ids: list, texts: list[str], q: int = Q):
+        self.ids, self.q = ids, q
         self.letters, self.first, _ = letters(pa.array(texts, pa.string()))
         self.sizes = np.diff(self.first)
         self.edits = (self.sizes * EDITS).astype(np.int64)
-        self.least = np.maximum(self.sizes + 1 - Q - self.edits * Q, 1)
-        codes = grams(self.letters)
+        self.least = np.maximum(shared_grams(self.sizes, q), 1)
+        codes = grams(self.letters, q)
         owner = np.searchsorted(self.first, np.arange(len(codes)), "right") - 1
-        inside = np.flatnonzero(np.arange(len(codes)) + Q <= self.first[owner + 1])
+        inside = np.flatnonzero(np.arange(len(codes)) + q <= self.first[owner + 1])
         order = inside[np.argsort(codes[inside], kind="stable")]
         self.codes, begins = np.unique(codes[order], return_index=True)
         self.begins = np.append(begins, len(order))
@@ -62,7 +71,7 @@ class Passages:
 
     def regions(self, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Passage and band number of each band of diagonals with enough shared grams."""
-        codes = grams(kept)
+        codes = grams(kept, self.q)
         at = np.flatnonzero(self.filter[codes * _SPREAD >> np.uint64(64 - _FILTER_BITS)]) if len(self.codes) else np.zeros(0, np.int64)
         row = np.minimum(np.searchsorted(self.codes, codes[at]), max(len(self.codes) - 1, 0))
         same = self.codes[row] == codes[at]
@@ -121,25 +130,32 @@ class Passages:
 
 
 def _passes(items: DataFrame, id_column: str, text_column: str) -> Iterator[Passages]:
-    """The passages in blocks of bounded size; those with fewer than Q letters are too short to tell a copy."""
-    ids, texts, size = [], [], 0
+    """The passages in blocks of bounded size, short ones apart; those with fewer than Q letters are too short to tell a copy."""
     rows = items.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null").distinct()
+    blocks = {Q: ([], [], 0), SHORT_Q: ([], [], 0)}
     for row in rows.toLocalIterator():
+        size = len(letters(pa.array([row["text"]]))[0])
+        if size < Q:
+            continue
+        q = Q if shared_grams(size, Q) > 0 else SHORT_Q
+        ids, texts, total = blocks[q]
         ids.append(row["id"])
         texts.append(row["text"])
-        size += len(row["text"])
-        if size > PASS_LETTERS:
-            yield Passages(ids, texts)
-            ids, texts, size = [], [], 0
-    if ids:
-        yield Passages(ids, texts)
+        blocks[q] = ids, texts, total + size
+        if total + size > PASS_LETTERS:
+            yield Passages(ids, texts, q)
+            blocks[q] = [], [], 0
+    for q, (ids, texts, _) in blocks.items():
+        if ids:
+            yield Passages(ids, texts, q)
 
 
 def find_passages(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id") -> DataFrame:
     """Every place in whole texts that holds a passage of ``items`` with at most a tenth of its letters edited.
 
     Columns: the text's id, the item's id, ``start`` and ``end`` (characters of
-    the text, end exclusive) and ``edits``.  Null and empty texts hold none;
+    the text, end exclusive) and ``edits``.  Passages with fewer than 8 letters
+    or digits are not searched for.  Null and empty texts hold none;
     repeated rows give repeated results; items with equal id and text count once.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

@@ -1,8 +1,8 @@
 """Pack documents into token sequences of a fixed length with little padding.
 
 Documents keep their order.  Within a stretch of tokens, the places where a
-sequence may end are the ends of documents, the ends of sentences and, where
-sentences are long, some places inside them.  Dynamic programming picks the
+sequence may end are the ends of documents, the ends of sentences and, in
+sentences longer than a sequence, some places inside them.  Dynamic programming picks the
 ends with the least padding plus penalties for cutting a document; a queue
 with rising costs holds the best starts within reach, so the work is linear
 in the number of places.
@@ -24,7 +24,7 @@ from .words import chunks
 
 #: Tokens of padding that a cut between sentences, or inside one, may save at least.
 SENTENCE_PENALTY, INNER_PENALTY = 2, 6
-#: Inside a sentence, places to cut lie this many tokens apart; a power of two, so that they fill a sequence.
+#: Inside a sentence that fits no sequence, places to cut lie this many tokens apart; a power of two, so that they fill a sequence.
 INNER_STEP = 16
 #: Tokens planned at a time; the last sequences of a plan are planned again with what follows.
 STRETCH = 1 << 19
@@ -62,7 +62,7 @@ def cut_places(total: int, documents: np.ndarray, sentences: np.ndarray, length:
     step = min(INNER_STEP, length)
     known = np.unique(np.concatenate([[0, total], documents, sentences]))
     gaps = np.diff(known)
-    more = np.where(gaps > step, (gaps - 1) // step, 0)
+    more = np.where(gaps > length, (gaps - 1) // step, 0)
     inner = np.repeat(known[:-1], more) + step * (1 + np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more))
     places = np.unique(np.concatenate([known, inner]))
     penalties = np.full(len(places), INNER_PENALTY)
