@@ -91,14 +91,15 @@ def _packed(values: np.ndarray) -> bytes:
     return np.array([values.itemsize, len(values)], np.int64).tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _unpacked(parts: pa.ChunkedArray, kind: type) -> np.ndarray:
-    """All values in a row, at least as wide as ``kind``."""
+def _unpacked(parts: pa.ChunkedArray, kind: type, steps: bool = False) -> np.ndarray:
+    """All values in a row, at least as wide as ``kind``; ``steps`` adds up the differences in each part."""
     out = [np.zeros(0, kind)]
     for part in parts:
         if len(data := part.as_buffer()):
             width, size = np.frombuffer(data[:16], np.int64).tolist()
             planes = np.frombuffer(pa.decompress(data[16:], width * size, "zstd"), np.uint8)
-            out.append(planes.reshape(width, size).T.copy().view(f"u{width}")[:, 0])
+            values = planes.reshape(width, size).T.copy().view(f"u{width}")[:, 0]
+            out.append(np.cumsum(values) if steps else values)
     return np.concatenate(out)
 
 
@@ -108,11 +109,12 @@ def _rows(names: str, shards: list[int], *columns: list) -> pa.RecordBatch:
 
 
 def blocks(level: int, context: np.ndarray, word: np.ndarray, counts: np.ndarray | None, shards: int) -> pa.RecordBatch:
-    """Counts of words after contexts, as one row for each shard that gets some."""
+    """Counts of words after contexts, as one row for each shard that gets some; of the contexts it has the differences."""
     word, context, shard, counts = tally([word, context, shard_of(context, shards)], counts)
     at = np.searchsorted(shard, np.arange(shards + 1))
     full = np.flatnonzero(np.diff(at)).tolist()
-    return _rows(BLOCKS, full, [level] * len(full), *([_packed(x[at[i] : at[i + 1]]) for i in full] for x in (context, word, counts)))
+    steps = [_packed(np.diff(context[at[i] : at[i + 1]], prepend=np.uint64(0))) for i in full]
+    return _rows(BLOCKS, full, [level] * len(full), steps, *([_packed(x[at[i] : at[i + 1]]) for i in full] for x in (word, counts)))
 
 
 def _save(uri: str, arrays: list[np.ndarray]) -> None:
@@ -167,11 +169,54 @@ class _Vocabulary:
         return numbers, counts
 
 
+def _halve(values: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each range of rising values, from low to high, the place of the first one that is not less than the wanted one."""
+    low, high, left = low.copy(), high.copy(), np.flatnonzero(low < high)
+    while len(left):
+        middle = (low[left] + high[left]) // 2
+        less = values[middle] < wanted[left]
+        low[left[less]] = middle[less] + 1
+        high[left[~less]] = middle[~less]
+        left = left[low[left] < high[left]]
+    return low
+
+
+class _Keys:
+    """Rising contexts in few bytes: their two words without spare bits, cut into 32 upper bits and the rest."""
+
+    def __init__(self, sizes: np.ndarray, upper: np.ndarray, rest: np.ndarray):
+        self.bits, self.cut = sizes
+        self.upper, self.rest = upper, rest
+
+    @staticmethod
+    def arrays(contexts: np.ndarray) -> list[np.ndarray]:
+        words = contexts & np.uint64(UNKNOWN)
+        bits = np.uint64(int(words.max(initial=0)).bit_length())
+        joined = contexts >> HALF << bits | words
+        cut = np.uint64(max(int(joined.max(initial=0)).bit_length() - 32, 0))
+        return [np.array([bits, cut]), (joined >> cut).astype(np.uint32), _narrow(joined & (np.uint64(1) << cut) - np.uint64(1))]
+
+    def find(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of some contexts are there, as places among them, and the row of each."""
+        words = contexts & np.uint64(UNKNOWN)
+        joined = contexts >> HALF << self.bits | words
+        upper, rest = joined >> self.cut, joined & (np.uint64(1) << self.cut) - np.uint64(1)
+        fits = np.flatnonzero((words >> self.bits == 0) & (upper >> HALF == 0))
+        upper, rest = upper[fits].astype(np.uint32), rest[fits]
+        row = np.searchsorted(self.upper, upper)
+        at = np.minimum(row, len(self.upper) - 1)
+        further = np.flatnonzero((self.upper[at] == upper) & (self.rest[at] < rest))
+        row[further] = _halve(self.rest, rest[further], row[further], np.searchsorted(self.upper, upper[further], "right"))
+        row = np.minimum(row, len(self.upper) - 1)
+        found = (self.upper[row] == upper) & (self.rest[row] == rest)
+        return fits[found], row[found]
+
+
 def _few_and_many(context: np.ndarray, word: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """The arrays of a shard's file: one table of contexts with few different words after them, and one of the others.
 
-    A table holds the contexts; where each one's words begin, as every 64th
-    place and the distances from it; for contexts with many words the sum of
+    A table holds the contexts; where each one's words begin, as every 16th
+    place and the distances from it, which take a byte for contexts with few words; for contexts with many words the sum of
     their counts and how many are 1 and 2; the words; their counts in a byte;
     and the large counts with their places.
     """
@@ -182,12 +227,12 @@ def _few_and_many(context: np.ndarray, word: np.ndarray, counts: np.ndarray) ->
         rows = np.repeat(chosen, sizes)
         of_word, of_counts = word[rows], counts[rows]
         starts = np.append(0, np.cumsum(sizes[chosen])).astype(np.uint64)
-        places = starts[::64]
+        places = starts[::16]
         sums = [np.zeros(0, np.uint8)] * 3
         if out and len(of_counts):  # the second table
             sums = [_narrow(np.add.reduceat(c.astype(np.uint64), starts[:-1].astype(np.int64))) for c in (of_counts, of_counts == 1, of_counts == 2)]
         large = np.flatnonzero(of_counts >= LARGE)
-        out += [context[begins[chosen]], places, _narrow(starts - np.repeat(places, 64)[: len(starts)]), *sums, of_word,
+        out += [*_Keys.arrays(context[begins[chosen]]), places, _narrow(starts - np.repeat(places, 16)[: len(starts)]), *sums, of_word,
                 np.minimum(of_counts, LARGE).astype(np.uint8), large.astype(np.uint64), of_counts[large].astype(np.uint64)]
     return out
 
@@ -195,12 +240,12 @@ def _few_and_many(context: np.ndarray, word: np.ndarray, counts: np.ndarray) ->
 class _Counts:
     """Counts of words after the contexts of one table (see ``_few_and_many``)."""
 
-    def __init__(self, contexts, places, steps, total, once, twice, words, small, large, values):
-        self.contexts, self.places, self.steps, self.sums = contexts, places, steps, (total, once, twice)
+    def __init__(self, sizes, upper, rest, places, steps, total, once, twice, words, small, large, values):
+        self.contexts, self.places, self.steps, self.sums = _Keys(sizes, upper, rest), places, steps, (total, once, twice)
         self.words, self.small, self.large, self.values = words, small, large, values
 
     def start(self, row: np.ndarray) -> np.ndarray:
-        return self.places[row >> 6].astype(np.int64) + self.steps[row].astype(np.int64)
+        return self.places[row >> 4].astype(np.int64) + self.steps[row].astype(np.int64)
 
     def count(self, at: np.ndarray) -> np.ndarray:
         out = self.small[at].astype(np.int64)
@@ -210,11 +255,10 @@ class _Counts:
 
     def fill(self, out: np.ndarray, mine: np.ndarray, context: np.ndarray, word: np.ndarray) -> None:
         """Fill the columns ``mine`` of ``out``, as ``_Level.get`` describes them, where the table has their context."""
-        if not len(self.contexts) or not len(mine):
+        if not len(self.words) or not len(mine):
             return
-        row = np.minimum(np.searchsorted(self.contexts, context[mine]), len(self.contexts) - 1)
-        found = self.contexts[row] == context[mine]
-        mine, row = mine[found], row[found]
+        found, row = self.contexts.find(context[mine])
+        mine = mine[found]
         low, end = self.start(row), self.start(row + 1)
         if len(self.sums[0]):
             out[1:4, mine] = [s[row] for s in self.sums]
@@ -227,14 +271,8 @@ class _Counts:
                 counts = self.count(low[left] + step)
                 out[1:4, mine[left]] += [counts, counts == 1, counts == 2]
         out[4, mine] = end - low - out[2, mine] - out[3, mine]
-        high, wanted = end.copy(), word[mine]
-        left = np.arange(len(mine))
-        while len(left):  # halve each context's range of words until one place is left
-            middle = (low[left] + high[left]) // 2
-            less = self.words[middle] < wanted[left]
-            low[left[less]] = middle[less] + 1
-            high[left[~less]] = middle[~less]
-            left = left[low[left] < high[left]]
+        wanted = word[mine]
+        low = _halve(self.words, wanted, low, end)
         inside = np.flatnonzero(low < end)
         hit = inside[self.words[low[inside]] == wanted[inside]]
         out[0, mine[hit]] = self.count(low[hit])
@@ -331,12 +369,21 @@ class NgramModel:
 def _number_words(texts: DataFrame, folder: str, shards: int) -> tuple[list[int], int]:
     """Count and store all words; returns how many different ones each shard has, and the number of tokens."""
 
+    def by_shard(keys, counts):
+        keys, shard, counts = tally([keys, shard_of(keys, shards)], counts)
+        at = np.searchsorted(shard, np.arange(shards + 1))
+        full = np.flatnonzero(np.diff(at)).tolist()
+        return _rows(WORD_BLOCKS, full, *([_packed(x[at[i] : at[i + 1]]) for i in full] for x in (keys, counts)))
+
     def count(batches):
+        held = nothing = np.zeros(0, np.uint64), np.zeros(0, np.uint8)
         for part in chunks(batches):
-            keys, shard, counts = tally([(every := tokens(Words(part.column("text")))[0]), shard_of(every, shards)])
-            at = np.searchsorted(shard, np.arange(shards + 1))
-            full = np.flatnonzero(np.diff(at)).tolist()
-            yield _rows(WORD_BLOCKS, full, *([_packed(x[at[i] : at[i + 1]]) for i in full] for x in (keys, counts)))
+            keys, counts = map(np.concatenate, zip(held, tally([tokens(Words(part.column("text")))[0]])))
+            held = tally([keys], counts)
+            if len(held[0]) > HELD:
+                yield by_shard(*held)
+                held = nothing
+        yield by_shard(*held)
 
     def store(key, table):
         keys, counts = tally([_unpacked(table["keys"], np.uint64)], _unpacked(table["counts"], np.uint8))
@@ -382,7 +429,7 @@ def fit_ngrams(docs: DataFrame, text_column: str = "text") -> NgramModel:
     def store(level):
         def one_shard(key, table):
             shard, rows = key[0].as_py(), table.filter(pc.equal(table["level"], level))
-            word, context, counts = tally([_unpacked(rows["words"], np.uint32), _unpacked(rows["contexts"], np.uint64)], _unpacked(rows["counts"], np.uint8))
+            word, context, counts = tally([_unpacked(rows["words"], np.uint32), _unpacked(rows["contexts"], np.uint64, steps=True)], _unpacked(rows["counts"], np.uint8))
             _save(f"{folder}/level{level}-{shard}", _few_and_many(context, word, counts))
             totals = np.array([*((counts == k).sum() for k in (1, 2, 3, 4)), (counts > 2).sum(), counts.sum(dtype=np.uint64)], np.uint64)
             out = [_rows(BLOCKS, [shard], [TOTALS], [bytes([level])], [b""], [totals.tobytes()])]
