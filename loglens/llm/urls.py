@@ -16,6 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .saved import saved
+
 #: Segments under one parent vary if each value occurs fewer times than this on average; then one stays only if it occurs this many times the average.
 REPEATS = 2
 #: A branch stands alone if its share of blocked addresses is this many standard errors from its siblings'.
@@ -71,7 +73,9 @@ def _with_templates(pages: DataFrame) -> DataFrame:
     """
     segments = F.array_remove(F.split("path", "/"), "")
     paths = pages.groupBy("host", "path").agg(F.count("*").alias("weight")).withColumn("segments", segments).withColumn("template", segments)
-    templates = _generalised(_generalised(paths)).select("host", "path", F.concat_ws("/", "template").alias("template"))
+    for _ in range(2):  # each pass reads its paths several times, so they are saved
+        paths = _generalised(saved(paths, "url-paths"))
+    templates = saved(paths, "url-templates").select("host", "path", F.concat_ws("/", "template").alias("template"))
     return pages.join(templates, ["host", "path"], "left").withColumn("template", F.coalesce("template", F.lit("")))  # no segments
 
 
@@ -79,7 +83,7 @@ def _purities(pages: DataFrame) -> DataFrame:
     """For each host and template the smoothed share of addresses that rules block."""
     blocked = F.sum(F.when(F.col("judged.verdict") == "block", 1).otherwise(0))
     leaves = pages.groupBy("host", "template").agg(F.count("judged.verdict").alias("n"), blocked.alias("b"))
-    leaves = leaves.withColumn("parent", F.regexp_replace("template", r"[^/*]+(?=(/\*)*$)", "*"))  # the last constant segment generalised
+    leaves = saved(leaves, "url-leaves").withColumn("parent", F.regexp_replace("template", r"[^/*]+(?=(/\*)*$)", "*"))  # the last constant segment generalised
     sums = lambda by, name: leaves.groupBy(*by).agg(F.sum("n").alias(f"{name}_n"), F.sum("b").alias(f"{name}_b"))
     everywhere = sums(["template"], "everywhere")
     above = everywhere.toDF("parent", "above_n", "above_b")
