@@ -160,7 +160,12 @@ def mixed_texts(mixed: DataFrame, text: str = "text") -> DataFrame:
 
     A span's ``times`` says how often it is used.  The column ``mix`` goes.
     """
-    spans = mixed.withColumn("span", F.explode("mix.spans"))
-    words = F.regexp_extract_all(F.col(f"`{text}`"), F.lit(WORD), F.lit(0))
-    piece = F.array_join(F.slice(words, F.col("span.start").cast("int") + 1, F.col("span.length").cast("int")), " ")
-    return spans.withColumns({text: piece, "times": F.col("span.times")}).drop("mix", "span")
+    def piece(words: Column, span: Column) -> Column:
+        cut = F.slice(words, span["start"].cast("int") + 1, span["length"].cast("int"))
+        return F.struct(F.array_join(cut, " ").alias("words"), span["times"].alias("times"))
+
+    # The outer array has one element, the text's words, so that they are found once and not for each span.
+    words = F.array(F.regexp_extract_all(F.col(f"`{text}`"), F.lit(WORD), F.lit(0)))
+    pieces = F.flatten(F.transform(words, lambda found: F.transform("mix.spans", lambda span: piece(found, span))))
+    rows = mixed.withColumn("piece", F.explode(pieces))
+    return rows.withColumns({text: F.col("piece.words"), "times": F.col("piece.times")}).drop("mix", "piece")
