@@ -5,7 +5,13 @@ a subsequence counts less the further its letters are apart.  A support
 vector machine over Nystroem features, the similarities to a set of landmark
 words, tells insults from other words.  As every such similarity is a sum
 over subsequences, so is the machine's verdict: workers look up one number
-for each subsequence of a word.  A text is as toxic as its worst word.
+for each subsequence of a word.  A sentence is as toxic as its worst word, a
+text as its worst sentence.
+
+The machine learns from labelled sentences.  All sentences of a clean text
+are clean; of a toxic text only the worst must be toxic, and which one that is
+the machine of the round before says.  Words that mark toxic texts by their
+number alone start it off.
 """
 
 from __future__ import annotations
@@ -35,8 +41,11 @@ FEWEST_TEXTS = 4
 SURE = 3.0
 #: What errors on all insults, or on all other words, weigh against a wide margin.
 COST, OTHERS_COUNT = 30_000, 8
-#: Copies of each insult with a letter put in that are learned too, and times the machine is fitted.
+#: Copies of each insult with a letter put in that are learned too, and times the machine is fitted to sentences.
 VARIANTS, REFITS = 3, 4
+#: The worst sentence of a toxic text is learned if it looks worse than this share of the clean texts; else the label may be wrong.
+CLEAR = 0.95
+SENTENCE_END = r"(?<=[.!?])[\x20\x09-\x0D]+|\n"
 REMEMBERED = 1_000_000
 CODES = 64  # 1 and 2 mark a word's start and end, 3-28 the letters a-z, 29 a digit, the rest share 30-63
 
@@ -66,10 +75,9 @@ class ToxicityModel:
             np.maximum.at(out, owner, total / np.sqrt(np.maximum(norm, 1e-9)) + self.bias)
         return out
 
-    def verdicts(self, texts: pa.Array) -> np.ndarray:
-        """The highest verdict on a word of each text."""
+    def each_word(self, words: Words) -> np.ndarray:
+        """The verdict on every word of a text column; those on words seen before are remembered."""
         memory, known = _memories.get(self.key) or (Memory(REMEMBERED), np.zeros(0, np.float32))
-        words = Words(texts)
         codes, first = distinct(words.hashes())
         if memory.full(len(first)):
             memory.clear()
@@ -78,8 +86,13 @@ class ToxicityModel:
         known = np.concatenate([known, self.word_verdicts(*code_points(words, first[fresh]))])
         _memories.clear()
         _memories[self.key] = memory, known
+        return known[numbers[codes]]
+
+    def verdicts(self, texts: pa.Array) -> np.ndarray:
+        """The highest verdict on a word of each text."""
+        words = Words(texts)
         out = np.full(len(texts), -10.0)
-        np.maximum.at(out, np.repeat(np.arange(len(texts)), words.counts()), known[numbers[codes]])
+        np.maximum.at(out, np.repeat(np.arange(len(texts)), words.counts()), self.each_word(words))
         for text, spelled in spaced_words(words):
             points = np.frombuffer(spelled.lower().encode("utf-32-le"), np.uint32)
             out[text] = max(out[text], self.word_verdicts(points, np.array([0, len(points)]))[0])
@@ -191,8 +204,38 @@ def fit_words(insults: list[str], others: list[str], texts: list[int]) -> Toxici
     return ToxicityModel(weights, float(w[-1]))
 
 
+def worst_words(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The worst word of each sentence of labelled texts: columns id, toxic, ``verdict`` and ``word``.
+
+    Of a word longer than PART, the part that looks worst is returned.
+    """
+    sentences = texts.select("id", "toxic", F.explode(F.split("text", SENTENCE_END)).alias("text"))
+
+    def judge(batches):
+        for part in chunks(batches):
+            words = Words(part.column("text"))
+            verdicts, filled = model.each_word(words), np.flatnonzero(words.counts())
+            order = np.lexsort((verdicts, np.repeat(np.arange(part.num_rows), words.counts())))
+            worst = order[words.first[1:][filled] - 1]
+            rows = part.take(pa.array(filled)).select(["id", "toxic"])
+            found = pa.array([worst_part("".join(filter(str.isalnum, words.text(i).lower())), model) for i in worst], pa.string())
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(verdicts[worst].astype(np.float64)), found], ["id", "toxic", "verdict", "word"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return sentences.mapInArrow(judge, f"id {kind}, toxic boolean, verdict double, word string").where(F.length("word") >= SHORTEST)
+
+
+def worst_part(word: str, model: ToxicityModel) -> str:
+    """The word itself, or of a longer one the PART letters that look worst."""
+    if len(word) <= PART:
+        return word
+    cut = [word[i : i + PART] for i in range(0, len(word) - PART // 2, PART // 2)]
+    points = np.frombuffer("".join(cut).encode("utf-32-le"), np.uint32)
+    return cut[int(model.word_verdicts(points, np.cumsum([0, *map(len, cut)])).argmax())]
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
-    """Learn from labelled texts: words found mostly in toxic ones are insults.
+    """Learn from the sentences of labelled texts.
 
     At most about ``LABELLED_TEXTS`` labels are used, chosen by a hash of their
     id; labels that are null or have no text teach nothing.  If no word tells
@@ -215,15 +258,20 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     evidence = F.col("toxic") * F.log(own / base) + (F.col("texts") - F.col("toxic")) * F.log((1 - own) / (1 - base))
     marked = (own > base + 0.5 * (1 - base)) & (evidence > float(np.log(tested)) + SURE)
     insults = seen.where(marked).orderBy(F.desc("toxic"), "word").limit(OTHER_WORDS).toPandas()
-    others = seen.where(~marked).orderBy(F.desc("texts"), "word").select("word").toPandas()["word"].tolist()
+    others = seen.where(own <= base).orderBy(F.desc("texts"), "word").limit(OTHER_WORDS // 4).toPandas()["word"].tolist()
     if not len(insults) or not others:
         return ToxicityModel(np.zeros(CODES**3, np.float32), -10.0)
-    shown = others[: OTHER_WORDS // 4]
-    for _ in range(REFITS):  # learn again with the other words that look most like insults
-        model = fit_words(insults["word"].tolist(), shown, insults["toxic"].tolist())
-        points = np.frombuffer("".join(others).encode("utf-32-le"), np.uint32)
-        worst = np.argsort(-model.word_verdicts(points, np.cumsum([0, *map(len, others)])), kind="stable")[: OTHER_WORDS // 4]
-        shown = list(dict.fromkeys([*shown, *(others[i] for i in worst)]))
+    insults = dict(zip(insults["word"], insults["toxic"].tolist()))
+    model = fit_words(list(insults), others, list(insults.values()))
+    for _ in range(REFITS):
+        sentences = saved(worst_words(texts, model), "judged-sentences")
+        worst = sentences.groupBy("id", "toxic").agg(F.max(F.struct("verdict", "word")).alias("worst")).select("toxic", "worst.*").toPandas()
+        clear = worst["verdict"] > worst["verdict"][~worst["toxic"]].quantile(CLEAR)
+        insults = worst["word"][worst["toxic"] & clear].value_counts().sort_index().sort_values(ascending=False, kind="stable").to_dict() or insults
+        alike = (sentences.groupBy("word").agg(F.max("verdict").alias("verdict"), F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
+                 .where(F.col("toxic") * 2 < F.col("all")).orderBy(F.desc("verdict"), "word").limit(OTHER_WORDS // 4).toPandas()["word"])
+        others = [w for w in dict.fromkeys([*others, *alike]) if w not in insults]
+        model = fit_words(list(insults), others, list(insults.values()))
     judged = score_toxicity(texts.select("id", "text"), model, "id").select("id", "verdict").join(chosen, "id").toPandas()
     model.slope, model.middle = calibrate(judged["verdict"].to_numpy(), judged["toxic"].to_numpy())
     return model
