@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loglens.config import SPOOL_DIR
 from loglens.functions.times import bucket_start, plus_seconds
+from loglens.operators.alerts import alert_messages, load_alerts, with_site_total
 from loglens.operators.audit import compare_metrics, corrections
+from loglens.operators.breakdown import traffic_breakdown as breakdown
 from loglens.operators.clients import client_sessions as sessions
+from loglens.operators.coverage import matched_agents, rule_coverage, unknown_agents
 from loglens.operators.daily import daily_counts, daily_report
 from loglens.operators.lateness import late_share
-from loglens.operators.metrics import metric_suite
+from loglens.operators.metrics import metric_suite, windowed_counts
 from loglens.operators.requests import decode_requests, fill_defaults
 from loglens.operators.snapshot import compact_changelog
 from loglens.operators.wire import decode_metrics, egress_messages, known_metrics
 from loglens.session import run_dir, shared_dir, use_utc
-from loglens.sources.archive import archive_messages, read_archive
+from loglens.sources.archive import add_new, archive_messages, read_archive
 from loglens.sources.logs import write_batch
 from loglens.sources.spool import direct_children
 from loglens.sources.tables import read_rules, read_table
@@ -43,6 +48,38 @@ def daily_traffic_report(spark: SparkSession, tables: str) -> DataFrame:
     return daily_report(counts, read_rules(spark, tables))
 
 
+def traffic_breakdown(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests, clients and volume by day, browser, HTTP version and media type together, with all subtotals."""
+    return breakdown(fill_defaults(_table(spark, tables, "requests")), read_rules(spark, tables))
+
+
+def browser_rule_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """What each browser rule decides and what earlier rules take from it; agents that no rule knows go to a table."""
+    work, rules = run_dir(spark, "rule-coverage"), read_rules(spark, tables)
+    matched_agents(_table(spark, tables, "requests"), rules).write.parquet(f"{work}/agents")
+    agents = spark.read.parquet(f"{work}/agents")
+    unknown_agents(agents).write.parquet(f"{work}/unknown")
+    return rule_coverage(agents, rules)
+
+
+def alert_to(requests: DataFrame, rules, alerts_dir: str) -> DataFrame:
+    """Find unusual load in requests and publish each alert to a log folder once, however often this runs."""
+    shared_dir(requests.sparkSession)
+    counts = windowed_counts(fill_defaults(requests), rules, horizons=("30m",))
+    alerts = load_alerts(with_site_total(counts.checkpoint())).checkpoint()
+    add_new(alert_messages(alerts), alerts_dir, by=["key"])
+    return alerts
+
+
+def traffic_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Windows in which the site, a client, browser, version or type has far more or fewer requests than a week earlier.
+
+    The alerts of one folder of tables always go to the same log.
+    """
+    log = f"{shared_dir(spark)}/alerts-{hashlib.sha256(tables.rstrip('/').encode()).hexdigest()[:16]}"
+    return alert_to(_table(spark, tables, "requests"), read_rules(spark, tables), log)
+
+
 def spool_backlog(spark: SparkSession, tables: str) -> DataFrame:
     """Files waiting in the spool folder per 30-minute window of modification, with their total size."""
     waiting = direct_children(_table(spark, tables, "spool_files"), SPOOL_DIR)

@@ -18,14 +18,14 @@ from loglens.sources.logs import has_batches, next_batch, read_log, write_batch
 POSITION = ["partition", "offset"]
 
 
-def _add_new(messages: DataFrame, folder: str, convert, divided_by: tuple[str, ...] = ()) -> None:
-    """Write the messages that a table does not hold yet as its next batch; none if there are none."""
+def add_new(messages: DataFrame, folder: str, convert=lambda new: new, divided_by: tuple[str, ...] = (), by: list[str] = POSITION) -> None:
+    """Write the messages that a table does not hold yet, told apart by some columns, as its next batch; none if there are none."""
     spark = messages.sparkSession
     if has_batches(spark, folder):
-        messages = messages.join(read_log(spark, folder).select(*POSITION), POSITION, "left_anti")
+        messages = messages.join(read_log(spark, folder).select(*by), by, "left_anti")
         if messages.isEmpty():
             return
-    write_batch(convert(messages.dropDuplicates(POSITION)), folder, next_batch(spark, folder), divided_by)
+    write_batch(convert(messages.dropDuplicates(by)), folder, next_batch(spark, folder), divided_by)
 
 
 def archive_messages(messages: DataFrame, archive: str, quarantine: str) -> None:
@@ -40,8 +40,8 @@ def archive_messages(messages: DataFrame, archive: str, quarantine: str) -> None
     def typed(rows: DataFrame) -> DataFrame:
         return decode_requests(rows).withColumn("day", utc_day(F.col("timestamp")))
 
-    _add_new(messages.where(sound), archive, typed, ("day",))
-    _add_new(messages.where(~sound), quarantine, lambda rows: rows.select(*POSITION, "timestamp", "value"))
+    add_new(messages.where(sound), archive, typed, ("day",))
+    add_new(messages.where(~sound), quarantine, lambda rows: rows.select(*POSITION, "timestamp", "value"))
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

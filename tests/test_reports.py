@@ -11,13 +11,15 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from loglens.operators.breakdown import traffic_breakdown
 from loglens.operators.clients import client_sessions
+from loglens.operators.coverage import matched_agents, rule_coverage, unknown_agents
 from loglens.operators.daily import daily_counts, daily_report
 from loglens.operators.lateness import late_share
 from loglens.operators.requests import fill_defaults
 from loglens.operators.wire import egress_messages
 from loglens.operators.metrics import metric_suite
-from loglens.plans.reports import audit_to
+from loglens.plans.reports import alert_to, audit_to
 from loglens.sources.archive import archive_messages, read_archive, read_quarantine
 from loglens.sources.logs import read_log
 
@@ -147,3 +149,54 @@ def test_corrections_leave_only_extra_rows(spark, tmp_path):
     again = audit_to(ingress, log.unionByName(sent), RULES, f"{tmp_path}/second")
     assert {r["status"] for r in again.collect()} == {"extra"}
     assert read_log(spark, f"{tmp_path}/second").isEmpty()
+
+
+def test_breakdown_has_every_subtotal(spark):
+    draw = random.Random(3)
+    types = {None: "Not Defined", "Not Defined": "Not Defined", "Text/HTML; charset=utf-8": "text/html", "\t text/html ;": "text/html",
+             "ÄB/C": "Äb/c", "": "", "a b\n": "a b\n", "Not Defined;": "not defined"}
+    rows = [(draw.choice(["1.1", None]), draw.choice(["Chrome/1", "Bat", "x"]), draw.choice(["a", "b", None, "Not Defined"]),
+             draw.choice([None, -3, 2_000_000_000]), draw.choice(list(types)), at(draw.randrange(3 * 86_400))) for _ in range(300)]
+    groups = defaultdict(list)
+    for version, agent, ip, length, kind, time in rows:
+        values = (time.date(), {"Chrome/1": "Chrome", "Bat": "Zeal"}.get(agent, "Other"), version or "Not Defined", types[kind])
+        for chosen in range(16):
+            groups[tuple(v if chosen >> i & 1 else None for i, v in enumerate(values))].append((ip, length or 0))
+    plain = {key: (len(of), len({ip for ip, _ in of} - {None, "Not Defined"}), sum(n for _, n in of)) for key, of in groups.items()}
+    requests = fill_defaults(spark.createDataFrame(rows + [(None, None, "z", 1, None, None)], REQUESTS))
+    found = traffic_breakdown(requests, RULES)
+    assert {tuple(r)[:4]: tuple(r)[4:] for r in found.collect()} == plain and found.count() == len(plain)
+    assert traffic_breakdown(requests.where("sourceIp = 'z'"), RULES).isEmpty()
+
+
+def test_rule_coverage_accounts_for_every_agent(spark):
+    rules = [(5, "Bot", "Bot"), (1, "^Bat", "Bat"), (9, "B.t", "Any"), (7, "Never", "Never")]
+    agents = ["Bat", "Bat", "Bot", "a Bat", "BatBot", "", "bot", "bot", None, "Not Defined"]
+    requests = spark.createDataFrame([(None, a, None, None, None, None) for a in agents], REQUESTS)
+    matched = matched_agents(requests, rules)
+    found = {r.priority: tuple(r)[3:] for r in rule_coverage(matched, rules).collect()}
+    assert found == {1: (2, 3, 0, 0), 5: (1, 1, 1, 1), 9: (1, 1, 3, 4), 7: (0, 0, 0, 0)}
+    assert {tuple(r) for r in unknown_agents(matched).collect()} == {("", 1), ("bot", 2)}
+    assert {tuple(r)[3:] for r in rule_coverage(matched_agents(requests.limit(0), rules), rules).collect()} == {(0, 0, 0, 0)}
+    assert unknown_agents(matched_agents(requests, [])).count() == 6
+
+
+def test_alerts_compare_with_the_week_before_and_go_out_once(spark, tmp_path):
+    week = 7 * 86_400
+    loads = {("a", 0): 20, ("b", 0): 40, ("c", 1800): 19, ("a", week): 40, ("b", week): 21, ("c", week + 1800): 60, ("d", week + 3600): 1, ("d", week - 1): 99}
+    rows = [("1.1", None, ip, None, None, at(start)) for (ip, start), n in loads.items() for _ in range(n)]
+    requests = spark.createDataFrame(rows, REQUESTS)
+    alerts = {(r.key, (r.window_start.astimezone(dt.timezone.utc) - START).total_seconds() - week): (r.kind, r["count"], r.previous)
+              for r in alert_to(requests, RULES, f"{tmp_path}/alerts").collect() if r.field in ("sourceIp", "all")}
+    assert alerts == {("a", 0): ("surge", 40, 20), ("c", 1800): ("surge", 60, 19), (None, 1800): ("surge", 60, 19)}
+    sent = read_log(spark, f"{tmp_path}/alerts").collect()
+    assert json.loads(next(r.value for r in sent if r.key.startswith(b"all|"))) == {
+        "field": "all", "window_start": "2026-03-09T00:30:00.000Z", "window_end": "2026-03-09T01:00:00.000Z", "kind": "surge", "count": 60, "previous": 19}
+    alert_to(requests, RULES, f"{tmp_path}/alerts")
+    assert read_log(spark, f"{tmp_path}/alerts").count() == len(sent)
+    # A silent key is a drop once the table goes on for another week.
+    later = requests.union(spark.createDataFrame([("1.1", None, "e", None, None, at(2 * week))], REQUESTS))
+    dropped = [r for r in alert_to(later, RULES, f"{tmp_path}/alerts").collect() if r.key == "a" and r.kind == "drop"]
+    assert [(r["count"], r.previous) for r in dropped] == [(0, 40)]
+    assert read_log(spark, f"{tmp_path}/alerts").count() > len(sent)
+    assert alert_to(requests.limit(0), RULES, f"{tmp_path}/none").collect() == []
