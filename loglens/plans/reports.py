@@ -14,6 +14,7 @@ from loglens.operators.breakdown import traffic_breakdown as breakdown
 from loglens.operators.clients import client_sessions as sessions
 from loglens.operators.coverage import matched_agents, rule_coverage, unknown_agents
 from loglens.operators.daily import daily_counts, daily_report
+from loglens.operators.forecast import forecast_requests as forecast
 from loglens.operators.lateness import late_share
 from loglens.operators.metrics import metric_suite, windowed_counts
 from loglens.operators.requests import decode_requests, fill_defaults
@@ -80,6 +81,11 @@ def traffic_alerts(spark: SparkSession, tables: str) -> DataFrame:
     return alert_to(_table(spark, tables, "requests"), read_rules(spark, tables), log)
 
 
+def forecast_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests to expect in each 30-minute window of the next day, with a range, to plan capacity."""
+    return forecast(_table(spark, tables, "requests"))
+
+
 def spool_backlog(spark: SparkSession, tables: str) -> DataFrame:
     """Files waiting in the spool folder per 30-minute window of modification, with their total size."""
     waiting = direct_children(_table(spark, tables, "spool_files"), SPOOL_DIR)

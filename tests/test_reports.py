@@ -15,6 +15,7 @@ from loglens.operators.breakdown import traffic_breakdown
 from loglens.operators.clients import client_sessions
 from loglens.operators.coverage import matched_agents, rule_coverage, unknown_agents
 from loglens.operators.daily import daily_counts, daily_report
+from loglens.operators.forecast import forecast_requests
 from loglens.operators.lateness import late_share
 from loglens.operators.requests import fill_defaults
 from loglens.operators.wire import egress_messages
@@ -200,3 +201,27 @@ def test_alerts_compare_with_the_week_before_and_go_out_once(spark, tmp_path):
     assert [(r["count"], r.previous) for r in dropped] == [(0, 40)]
     assert read_log(spark, f"{tmp_path}/alerts").count() > len(sent)
     assert alert_to(requests.limit(0), RULES, f"{tmp_path}/none").collect() == []
+
+
+def test_forecast_beats_repeating_the_week_before(spark, data_root):
+    requests = spark.read.parquet(f"{data_root}/sf0.01/requests.parquet").where("timestamp is not null").select("timestamp").cache()
+    counts = {r[0]: r[1] for r in requests.groupBy(F.floor(F.unix_micros("timestamp") / F.lit(1_800_000_000))).count().collect()}
+    days = range(min(counts) // 48 + 7, max(counts) // 48 + 1)
+    errors, repeated, inside = [], [], []
+    for day in days:
+        found = forecast_requests(requests.where(F.col("timestamp") < F.timestamp_seconds(F.lit(day * 86_400)))).collect()
+        assert sorted(int(r.window_start.timestamp()) // 1800 for r in found) == list(range(day * 48, day * 48 + 48))
+        for r in found:
+            true = counts.get(int(r.window_start.timestamp()) // 1800, 0)
+            errors.append(abs(true - r.requests))
+            repeated.append(abs(true - counts.get(int(r.window_start.timestamp()) // 1800 - 7 * 48, 0)))
+            inside.append(r.low <= true <= r.high)
+            assert 0 <= r.low <= r.requests <= r.high < float("inf") and r.window_end - r.window_start == dt.timedelta(minutes=30)
+    assert len(days) >= 5 and sum(errors) < 0.85 * sum(repeated) and 0.8 <= sum(inside) / len(inside) <= 0.99
+
+
+def test_forecast_of_short_and_empty_tables(spark):
+    requests = spark.createDataFrame([(None, None, None, None, None, at(s)) for s in (0, 5, 1800)] + [(None,) * 6], REQUESTS)
+    found = sorted(forecast_requests(requests).collect())
+    assert [round(r.requests, 6) for r in found] == [2, 1] + [0] * 46 and found[0].window_start.astimezone(dt.timezone.utc) == at(86_400)
+    assert forecast_requests(requests.where("timestamp is null")).collect() == []
