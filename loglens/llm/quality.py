@@ -15,8 +15,8 @@ from .ngrams import NgramModel, fit_ngrams, score_texts
 from .saved import saved
 from .words import beside
 
-#: Trusted texts that the model learns from at most, and the share of all trusted texts that only set the limits.
-TRUSTED_TEXTS, HELD_BACK = 20_000, 0.2
+#: Share of the trusted texts that set the limits; the model learns from all others.
+HELD_BACK = 0.2
 #: A limit lies this many times as far above the median as this quantile does.
 UPPER, REACH = 0.99, 2.0
 #: Different held-back texts that show how far the texts of a language, or of all together, lie apart.
@@ -43,18 +43,17 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                   language_column: str = "lang", label_column: str = "quality") -> QualityModel:
     """Learn from the texts that ``labels`` marks 1; the other labels are not used.
 
-    The model reads about ``TRUSTED_TEXTS`` of them at most, chosen by a hash of
-    their id.  All the trusted texts that it doesn't read set the limits; equal
-    ones count once.  A language with fewer than ``ENOUGH_TEXTS`` of them has a
-    median of its own, but the spread of all languages together.  With too few
-    in all languages, nothing is rejected.
+    A hash of its id tells whether a trusted text trains the model or, as
+    ``HELD_BACK`` of them do, sets the limits; equal ones of these count once.
+    A language with fewer than ``ENOUGH_TEXTS`` of them has a median of its own,
+    but the spread of all languages together.  With too few in all languages,
+    nothing is rejected.  The trusted ids are broadcast, so no text is shuffled.
     """
     trusted = labels.where(F.col(label_column) == 1).select(F.col(id_column).alias("id")).where("id is not null").distinct()
-    share = int(1_000_000 * min(1 - HELD_BACK, TRUSTED_TEXTS / max(trusted.count(), 1)))
-    learned = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share
+    learned = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * (1 - HELD_BACK))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
     words = fit_ngrams(texts.join(F.broadcast(trusted.where(learned)), "id", "left_semi"))
-    held_back = texts.where(~learned).join(trusted, "id", "left_semi")
+    held_back = texts.join(F.broadcast(trusted.where(~learned)), "id", "left_semi")
     judged = score_texts(held_back, words, "id", keep=("lang",)).withColumn("surprise", _surprise())
     middle, upper = (F.percentile_approx("surprise", q, 1000) for q in (0.5, UPPER))
     found = judged.select("lang", "surprise").distinct().rollup("lang").agg(

@@ -279,6 +279,13 @@ def test_quality_keeps_text_like_the_trusted(spark, odd):
     assert quality.classify_quality(docs, untrusted).where("kept").count() == len(rows)
 
 
+def test_quality_learns_from_every_trusted_text_that_sets_no_limit(spark):
+    docs = spark.range(30_000).selectExpr("id as doc_id", "concat('w', id) as text", "'xx' as lang")
+    model = quality.learn_quality(docs, docs.selectExpr("doc_id", "1 as quality"))
+    learned = docs.where("pmod(xxhash64(doc_id), 1000000) < 800000").count()
+    assert (model.words.n_words, model.words.n_tokens) == (learned + 1, 2 * learned)
+
+
 def test_quality_of_a_language_with_one_trusted_text(spark):
     draw = random.Random(12)
     held_back = [r.id for r in spark.range(5000, 5100).where("pmod(xxhash64(id), 1000000) >= 800000").limit(2).collect()]
