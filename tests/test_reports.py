@@ -8,9 +8,11 @@ import json
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from loglens.operators import breakdown
 from loglens.operators.breakdown import traffic_breakdown
 from loglens.operators.clients import client_sessions
 from loglens.operators.coverage import matched_agents, rule_coverage, unknown_agents
@@ -170,6 +172,18 @@ def test_breakdown_has_every_subtotal(spark):
     assert traffic_breakdown(requests.where("sourceIp = 'z'"), RULES).isEmpty()
 
 
+def test_breakdown_shuffles_no_clients_of_subtotals(spark, monkeypatch):
+    rows = [("1.1", "Bot", f"ip{i % 50:02}", 1, "a/b", at(i * 900)) for i in range(500)] + [("1.1", "Bot", None, 1, "a/b", at(5))] * 9
+    found = traffic_breakdown(fill_defaults(spark.createDataFrame(rows, REQUESTS)), RULES)
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    # A client's rows stay together, however few rows are summed up at once.
+    table = pa.table({"day": pa.array([0, 1, 0, 1, 0, 0], pa.date32()), "browser": ["x"] * 6, "http_version": ["1.1"] * 6, "media_type": ["a/b"] * 6,
+                      "client": [None, None, "a", "a", "a", "b"], "requests": [1] * 6, "body_bytes": [2] * 6})
+    monkeypatch.setattr(breakdown, "ROWS", 2)
+    total = [r for batch in breakdown._subtotals(iter(table.to_batches(max_chunksize=1))) for r in batch.to_pylist() if r["selection"] == 0]
+    assert [sum(r[c] for r in total) for c in ("requests", "clients", "body_bytes")] == [6, 2, 12]
+
+
 def test_rule_coverage_accounts_for_every_agent(spark):
     rules = [(5, "Bot", "Bot"), (1, "^Bat", "Bat"), (9, "B.t", "Any"), (7, "Never", "Never")]
     agents = ["Bat", "Bat", "Bot", "a Bat", "BatBot", "", "bot", "bot", None, "Not Defined"]
