@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 MESSAGE_SCHEMA = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
@@ -40,17 +43,33 @@ def has_batches(spark: SparkSession, log_dir: str) -> bool:
     return found is not None and len(found) > 0
 
 
+def file_status(spark: SparkSession, folder: str) -> pa.Table:
+    """Path, length and modification time of the files directly in ``folder``, as Spark names them.
+
+    Python lists the folder itself: Spark's file index takes about ten times
+    as long, and asking the JVM about each file longer still.
+    """
+    path, hadoop = _hadoop_path(spark, folder)
+    found, base = [], ""
+    if hadoop.exists(path):
+        path = hadoop.makeQualified(path)
+        base, uri = path.toString(), path.toUri().toString()
+        system, place = fs.FileSystem.from_uri(uri.replace("file:/", "file:///", 1) if hadoop.getScheme() == "file" else uri)
+        found = [f for f in system.get_file_info(fs.FileSelector(place)) if f.is_file]
+    millis = pa.array([f.mtime_ns // 1_000_000 for f in found], pa.timestamp("ms", "UTC"))
+    return pa.table({"path": pa.array([f"{base}/{f.base_name}" for f in found], pa.string()),
+                     "length": pa.array([f.size for f in found], pa.int64()), "modificationTime": millis.cast(pa.timestamp("us", "UTC"))})
+
+
 def empty_file_status(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     """(path, modification time in ms) of the zero-length files directly in ``folder``.
 
     Spark's file scans skip zero-length files, so jobs that must see every
     file list these from file metadata (no content is read).
     """
-    path, fs = _hadoop_path(spark, folder)
-    if not fs.exists(path):
-        return []
-    return [(st.getPath().toString(), st.getModificationTime())
-            for st in fs.listStatus(path) if st.isFile() and st.getLen() == 0]
+    files = file_status(spark, folder)
+    empty = files.filter(pc.equal(files["length"], 0))
+    return [(path, micros // 1000) for path, micros in zip(empty["path"].to_pylist(), empty["modificationTime"].cast(pa.int64()).to_pylist())]
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:

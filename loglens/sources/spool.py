@@ -8,9 +8,27 @@ in the spool folder count, not those in subfolders such as ``archive/``.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loglens.sources.logs import empty_file_status, has_batches, read_log
+from loglens.sources.logs import empty_file_status, file_status, has_batches, read_log
+
+
+#: What opening a file counts for when Spark deals files to tasks.  Its usual 4 MB would give a task 32 requests.
+OPEN_COST = "4k"
+
+
+@contextmanager
+def small_files(spark: SparkSession):
+    """Let each task read thousands of the spool's small files, then restore the setting."""
+    key = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, OPEN_COST)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def _plain_path(path: Column) -> Column:
@@ -77,7 +95,7 @@ def unsent_messages(spark: SparkSession, folder: str, log_dir: str, empty_after:
     shows up at most once, and at the latest then.
     """
     sent = _sent(spark, log_dir)
-    filled = _files(spark, folder).select("path", "modificationTime").join(sent, "path", "left_anti")
+    filled = spark.createDataFrame(file_status(spark, folder)).where("length > 0").select("path", "modificationTime").join(sent, "path", "left_anti")
     settled = F.current_timestamp() - F.make_dt_interval(secs=F.lit(empty_after).cast("decimal(18,6)"))
     empty = _empty_files(spark, folder).where(F.col("modificationTime") <= settled).join(sent, "path", "left_anti")
     first, last = filled.agg(F.min("modificationTime"), F.max("modificationTime")).first()
@@ -95,5 +113,5 @@ def sent_files(spark: SparkSession, folder: str, log_dir: str) -> DataFrame:
 
     These may be removed.  The library itself removes none.
     """
-    there = _files(spark, folder).select("path").unionByName(_empty_files(spark, folder).select("path"))
+    there = spark.createDataFrame(file_status(spark, folder).select(["path"]))
     return there.join(_sent(spark, log_dir), "path", "left_semi")

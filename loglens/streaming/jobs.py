@@ -26,7 +26,7 @@ from loglens.operators.requests import decode_requests, fill_defaults
 from loglens.operators.wire import decode_metrics, egress_messages, encode_metrics, known_metrics
 from loglens.sources.kafka import topic_writer
 from loglens.sources.logs import MESSAGE_SCHEMA, next_batch, read_log, write_batch
-from loglens.sources.spool import sent_files, unsent_messages
+from loglens.sources.spool import sent_files, small_files, unsent_messages
 
 # Lateness the windowed statistics tolerate before a window is closed.
 DEFAULT_DELAY = "5 seconds"
@@ -247,16 +247,17 @@ def relay_spool(spark: SparkSession, spool_dir: str, ingress_dir: str, checkpoin
     the folder's owner can clear them and keep it small.
     """
     def send(_: DataFrame, batch_id: int) -> None:
-        messages = unsent_messages(spark, spool_dir, ingress_dir, empty_after)
-        if messages is not None:
-            batch, place = next_batch(spark, ingress_dir), F.monotonically_increasing_id()
-            # Each task fills a partition of its own; its 33 low bits count the task's rows.
-            write_batch(messages.select(
-                F.shiftright(place, 33).cast("int").alias("partition"),
-                (F.lit(batch << 33) + place.bitwiseAND(F.lit((1 << 33) - 1))).alias("offset"),
-                "timestamp", F.lit(None).cast("binary").alias("key"), "value", "path"), ingress_dir, batch)
-        if after_send:
-            after_send(sent_files(spark, spool_dir, ingress_dir))
+        with small_files(spark):
+            messages = unsent_messages(spark, spool_dir, ingress_dir, empty_after)
+            if messages is not None:
+                batch, place = next_batch(spark, ingress_dir), F.monotonically_increasing_id()
+                # Each task fills a partition of its own; its 33 low bits count the task's rows.
+                write_batch(messages.select(
+                    F.shiftright(place, 33).cast("int").alias("partition"),
+                    (F.lit(batch << 33) + place.bitwiseAND(F.lit((1 << 33) - 1))).alias("offset"),
+                    "timestamp", F.lit(None).cast("binary").alias("key"), "value", "path"), ingress_dir, batch)
+            if after_send:
+                after_send(sent_files(spark, spool_dir, ingress_dir))
 
     clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     writer = clock.writeStream.option("checkpointLocation", checkpoint).foreachBatch(send)

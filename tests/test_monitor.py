@@ -74,6 +74,16 @@ def test_only_committed_files_are_offered_for_removal(spark, tmp_path, monkeypat
     assert len(set(places)) == 3
 
 
+def test_a_relay_task_sends_many_small_files(spark, tmp_path):
+    folder, log = tmp_path / "spool", str(tmp_path / "log")
+    folder.mkdir()
+    for i in range(400):
+        (folder / f"{i}").write_bytes(b"{}")
+    jobs.relay_spool(spark, str(folder), log, str(tmp_path / "progress")).awaitTermination()
+    sent = spark.read.parquet(log)
+    assert sent.count() == 400 and sent.select("partition").distinct().count() <= spark.sparkContext.defaultParallelism
+
+
 def test_the_spool_as_a_stream_has_the_rows_of_the_batch(spark, tmp_path):
     folder, log = tmp_path / "spool", str(tmp_path / "log")
     (folder / "archive").mkdir(parents=True)
