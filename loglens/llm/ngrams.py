@@ -212,6 +212,23 @@ class _Keys:
         return fits[found], row[found]
 
 
+class _Numbers:
+    """Word numbers as their 16 lower bits and the rest, which takes one byte for up to 16 million different words."""
+
+    def __init__(self, lower: np.ndarray, upper: np.ndarray):
+        self.lower, self.upper = lower, upper
+
+    @staticmethod
+    def arrays(words: np.ndarray) -> list[np.ndarray]:
+        return [words.astype(np.uint16), _narrow(words >> np.uint32(16))]
+
+    def __len__(self) -> int:
+        return len(self.lower)
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        return self.upper[at].astype(np.uint32) << np.uint32(16) | self.lower[at]
+
+
 def _few_and_many(context: np.ndarray, word: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """The arrays of a shard's file: one table of contexts with few different words after them, and one of the others.
 
@@ -232,7 +249,7 @@ def _few_and_many(context: np.ndarray, word: np.ndarray, counts: np.ndarray) ->
         if out and len(of_counts):  # the second table
             sums = [_narrow(np.add.reduceat(c.astype(np.uint64), starts[:-1].astype(np.int64))) for c in (of_counts, of_counts == 1, of_counts == 2)]
         large = np.flatnonzero(of_counts >= LARGE)
-        out += [*_Keys.arrays(context[begins[chosen]]), places, _narrow(starts - np.repeat(places, 16)[: len(starts)]), *sums, of_word,
+        out += [*_Keys.arrays(context[begins[chosen]]), places, _narrow(starts - np.repeat(places, 16)[: len(starts)]), *sums, *_Numbers.arrays(of_word),
                 np.minimum(of_counts, LARGE).astype(np.uint8), large.astype(np.uint64), of_counts[large].astype(np.uint64)]
     return out
 
@@ -240,9 +257,9 @@ def _few_and_many(context: np.ndarray, word: np.ndarray, counts: np.ndarray) ->
 class _Counts:
     """Counts of words after the contexts of one table (see ``_few_and_many``)."""
 
-    def __init__(self, sizes, upper, rest, places, steps, total, once, twice, words, small, large, values):
+    def __init__(self, sizes, upper, rest, places, steps, total, once, twice, word_lower, word_upper, small, large, values):
         self.contexts, self.places, self.steps, self.sums = _Keys(sizes, upper, rest), places, steps, (total, once, twice)
-        self.words, self.small, self.large, self.values = words, small, large, values
+        self.words, self.small, self.large, self.values = _Numbers(word_lower, word_upper), small, large, values
 
     def start(self, row: np.ndarray) -> np.ndarray:
         return self.places[row >> 4].astype(np.int64) + self.steps[row].astype(np.int64)
