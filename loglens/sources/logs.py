@@ -10,6 +10,7 @@ never duplicates messages.  Nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 MESSAGE_SCHEMA = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
 
+#: How many small files a task holds at once.
+FILES_AT_ONCE = 100
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -43,6 +47,15 @@ def has_batches(spark: SparkSession, log_dir: str) -> bool:
     return found is not None and len(found) > 0
 
 
+def _arrow_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str, str]:
+    """A folder's Arrow file system, its place there and its path as Spark names it."""
+    path, hadoop = _hadoop_path(spark, folder)
+    path = hadoop.makeQualified(path)
+    uri = path.toUri().toString()
+    system, place = fs.FileSystem.from_uri(uri.replace("file:/", "file:///", 1) if hadoop.getScheme() == "file" else uri)
+    return system, place, path.toString()
+
+
 def file_status(spark: SparkSession, folder: str) -> pa.Table:
     """Path, length and modification time of the files directly in ``folder``, as Spark names them.
 
@@ -52,15 +65,43 @@ def file_status(spark: SparkSession, folder: str) -> pa.Table:
     path, hadoop = _hadoop_path(spark, folder)
     found, base = [], ""
     if hadoop.exists(path):
-        path = hadoop.makeQualified(path)
-        base, uri = path.toString(), path.toUri().toString()
-        system, place = fs.FileSystem.from_uri(uri.replace("file:/", "file:///", 1) if hadoop.getScheme() == "file" else uri)
+        system, place, base = _arrow_folder(spark, folder)
         found = [f for f in system.get_file_info(fs.FileSelector(place)) if f.is_file]
     millis = pa.array([f.mtime_ns // 1_000_000 for f in found], pa.timestamp("ms", "UTC"))
     return pa.table({"path": pa.array([f"{base}/{f.base_name}" for f in found], pa.string()),
                      "length": pa.array([f.size for f in found], pa.int64()), "modificationTime": millis.cast(pa.timestamp("us", "UTC"))})
 
 
+def file_reader(spark: SparkSession, folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function that adds ``content`` to rows of ``file_status``.
+
+    Leaves out files that are gone or have another modification time by the
+    end of their reading.
+    """
+    system, place, base = _arrow_folder(spark, folder)
+
+    def read(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, FILES_AT_ONCE):
+                part = batch.slice(start, FILES_AT_ONCE)
+                names = [place + path[len(base):] for path in part["path"].to_pylist()]
+                contents = [_content(system, name) for name in names]
+                now = pa.array([f.mtime_ns // 1_000_000 if f.is_file else None for f in system.get_file_info(names)], pa.int64())
+                same = pc.equal(now, pc.divide(part["modificationTime"].cast(pa.int64()), 1000))
+                whole = pa.RecordBatch.from_arrays([part["path"], part["modificationTime"], pa.array(contents, pa.binary())],
+                                                   ["path", "modificationTime", "content"])
+                yield whole.filter(pc.and_(same, pc.is_valid(whole["content"])))
+    return read
+
+
+def _content(system: fs.FileSystem, name: str) -> bytes | None:
+    try:
+        with system.open_input_stream(name, compression=None) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None
+
+
 def empty_file_status(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     """(path, modification time in ms) of the zero-length files directly in ``folder``.
 

@@ -8,27 +8,9 @@ in the spool folder count, not those in subfolders such as ``archive/``.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loglens.sources.logs import empty_file_status, file_status, has_batches, read_log
-
-
-#: What opening a file counts for when Spark deals files to tasks.  Its usual 4 MB would give a task 32 requests.
-OPEN_COST = "4k"
-
-
-@contextmanager
-def small_files(spark: SparkSession):
-    """Let each task read thousands of the spool's small files, then restore the setting."""
-    key = "spark.sql.files.openCostInBytes"
-    before = spark.conf.get(key)
-    spark.conf.set(key, OPEN_COST)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+from loglens.sources.logs import empty_file_status, file_reader, file_status, has_batches, read_log
 
 
 def _plain_path(path: Column) -> Column:
@@ -95,15 +77,17 @@ def unsent_messages(spark: SparkSession, folder: str, log_dir: str, empty_after:
     shows up at most once, and at the latest then.
     """
     sent = _sent(spark, log_dir)
-    filled = spark.createDataFrame(file_status(spark, folder)).where("length > 0").select("path", "modificationTime").join(sent, "path", "left_anti")
-    settled = F.current_timestamp() - F.make_dt_interval(secs=F.lit(empty_after).cast("decimal(18,6)"))
-    empty = _empty_files(spark, folder).where(F.col("modificationTime") <= settled).join(sent, "path", "left_anti")
-    first, last = filled.agg(F.min("modificationTime"), F.max("modificationTime")).first()
-    if first is None and empty.isEmpty():
+    status = file_status(spark, folder)
+    filled = spark.createDataFrame(status).where("length > 0").select("path", "modificationTime").join(sent, "path", "left_anti")
+    empty = _empty_files(spark, folder).join(sent, "path", "left_anti")
+    if empty_after > 0:
+        empty = empty.where(F.col("modificationTime") <= F.current_timestamp() - F.make_dt_interval(secs=F.lit(empty_after).cast("decimal(18,6)")))
+    if filled.isEmpty() and empty.isEmpty():
         return None
-    # The time range goes to the scan, which opens no file outside it.
-    content = _files(spark, folder).where(F.col("modificationTime").between(F.lit(first), F.lit(last)))
-    content = content.join(filled, ["path", "modificationTime"], "left_semi")
+    # Tasks read the listed files themselves: Spark's file index would look each of them up again, one by one.
+    tasks = min(spark.sparkContext.defaultParallelism, status.num_rows)
+    content = filled.repartition(max(tasks - 1, 1)).mapInArrow(
+        file_reader(spark, folder), "path string, modificationTime timestamp, content binary")
     return content.select("path", F.col("content").alias("value"), F.col("modificationTime").alias("timestamp")).unionByName(
         empty.select("path", F.lit(b"").alias("value"), F.col("modificationTime").alias("timestamp")))
 

@@ -84,6 +84,16 @@ def test_a_relay_task_sends_many_small_files(spark, tmp_path):
     assert sent.count() == 400 and sent.select("partition").distinct().count() <= spark.sparkContext.defaultParallelism
 
 
+def test_the_relay_sends_all_files_however_the_folder_is_spelled_or_dated(spark, tmp_path):
+    folder, log = tmp_path / "spool", str(tmp_path / "log")
+    folder.mkdir()
+    for i in range(250):
+        (folder / f"{i:03}").write_bytes(b"x" * (i % 5))
+        os.utime(folder / f"{i:03}", (4e9 + i, 4e9 + i))
+    jobs.relay_spool(spark, f"//{folder}", log, str(tmp_path / "progress"), empty_after=0).awaitTermination()
+    assert relayed(spark, log) == [(f"{i:03}", b"x" * (i % 5)) for i in range(250)]
+
+
 def test_the_spool_as_a_stream_has_the_rows_of_the_batch(spark, tmp_path):
     folder, log = tmp_path / "spool", str(tmp_path / "log")
     (folder / "archive").mkdir(parents=True)
