@@ -5,20 +5,23 @@ Output rows have the columns of ``METRIC_COLUMNS``: a row is identified by
 averages carry ``average`` and a null key, and running rows have null
 window bounds.
 
-Plan.  All statistics come from one scan and two shuffles.  Grouping sets
+Plan.  All statistics come from one scan and three shuffles.  Grouping sets
 give each counted field its own (grain bucket, value) grouping and the
 averaged fields a (grain bucket) grouping, so each request is expanded once
 per set in generated code and aggregated at the finest window grain (the
 greatest common divisor of the window lengths, 30 minutes by default);
 null-time rows keep a bucket of their own.  Every horizon, the all-time one
-included, is then rolled up from that much smaller table in one second
-aggregation, since every epoch-aligned window of a longer horizon is a union
-of grain windows.  Each shuffle has a single consumer, so the plan does not
-depend on the engine noticing that two subtrees are the same.  Partial
-(map-side) aggregation happens before each shuffle, so a key that holds a
-large share of all rows reaches the shuffle as one row per task.  User
-agents are classified into browser families after the first aggregation,
-once per distinct (agent, grain window) instead of once per request.
+included, is then rolled up from that table in one second aggregation, since
+every epoch-aligned window of a longer horizon is a union of grain windows.
+Before it, the windows of a value are brought to one task: there they shrink
+to the value's longer windows at once, where scattered ones would fill the
+task's memory with a row for each horizon.  Each shuffle has a single
+consumer, so the plan does not depend on the engine noticing that two
+subtrees are the same.  Both aggregations start before their shuffle, so a
+key that holds a large share of all rows reaches it as one row per task and
+window.  User agents are classified into browser families after the first
+aggregation, once per distinct (agent, grain window) instead of once per
+request.
 """
 
 from __future__ import annotations
@@ -121,6 +124,9 @@ def metric_suite(requests: DataFrame,
                    if RUNNING in horizons else [])
         targets += [F.struct(F.lit(h).alias("horizon"), bucket_start(F.col("ws"), s).alias("hws"))
                     for h, s in seconds.items()]
+        if len(targets) > 1:
+            # With all windows of a value in one task, longer horizons shrink before they are shuffled.
+            fine = fine.repartition("field", "key")
         # Map keys first, so each grain row is classified once, not once per horizon.
         keyed = fine.select("field", mapped.alias("key"), "ws", "n", "total")
         exploded = (keyed.select("field", "key", "n", "total", F.inline(F.array(*targets)))

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from loglens.operators.metrics import heavy_hitters, metric_suite, running_averages, windowed_averages
+from loglens.operators.metrics import heavy_hitters, metric_suite, running_averages, windowed_averages, windowed_counts
 
 UTC = dt.timezone.utc
 SCHEMA = "httpVersion string, userAgent string, sourceIp string, contentLength int, contentType string, timestamp timestamp"
@@ -64,6 +64,29 @@ def test_laws_hold_on_a_table(spark, data_root):
         assert s == (n if horizon == "running" else timed), (field, horizon)
 
 
+def shuffled_rows(plan):
+    """Rows written by each shuffle of an executed plan, the last one first."""
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if plan.nodeName() == "Exchange" else []
+    children = plan.children()
+    return own + [n for i in range(children.size()) for n in shuffled_rows(children.apply(i))]
+
+
+def test_longer_windows_shrink_before_they_are_shuffled(spark):
+    # 40 addresses, each with one request in every half hour of two days.
+    requests = spark.range(40 * 96).selectExpr(
+        "concat('10.0.0.', id % 40) as sourceIp", "'curl/8.5' as userAgent",
+        "timestamp_seconds(1772409600 + 1800 * (id div 40)) as timestamp")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps all partitions, however small
+    try:
+        counts = windowed_counts(requests, [(1, "^curl/", "curl")], counted=("sourceIp", "userAgent"))
+        rows = counts.collect()
+        last = shuffled_rows(counts._jdf.queryExecution().executedPlan())[0]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert Counter(r["horizon"] for r in rows) == {"30m": 41 * 96, "8h": 41 * 6, "24h": 41 * 2}
+    assert last == len(rows)
+
+
 def test_empty_input_gives_one_zero_average(spark):
     empty = spark.createDataFrame([], SCHEMA)
     rows = metric_suite(empty).collect()
