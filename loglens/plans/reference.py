@@ -14,12 +14,13 @@ from importlib import resources
 def reference_sql(name: str) -> str | None:
     """The reference SQL of job ``name``, or None when it has none.
 
-    ``{job}`` in a file stands for the SQL of another job.
+    ``{job}`` in a file stands for the SQL of another job.  Job names start
+    with a small letter, unlike the code points of a pattern (``\\x{00A0}``).
     """
     path = resources.files(__package__).joinpath("sql", f"{name}.sql")
     if not path.is_file():
         return None
-    return re.sub(r"\{(\w+)\}", lambda other: reference_sql(other[1]), path.read_text())
+    return re.sub(r"\{([a-z]\w*)\}", lambda other: reference_sql(other[1]), path.read_text())
 
 
 def reference_names() -> list[str]:
